@@ -62,6 +62,12 @@ class Chain:
     def clean_deliveries(self) -> DataFrame:
         return cleaning.clean_deliveries(self.inputs.raw_deliveries, self.teams)
 
+    @cached_property
+    def clean_deliveries_with_ball(self) -> DataFrame:
+        """Cleaned ball rows that also carry the unconverted ``ball_value``."""
+        return cleaning.clean_delivery_rows(
+            cleaning.latest_shard_copies(self.inputs.raw_deliveries), self.teams, raw_ball=True)
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """Published ball rows (without the surrogate id, which only the

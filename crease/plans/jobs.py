@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import analytics as A
-from crease.operators import cleaning, linking, publish
+from crease.operators import approx, cleaning, linking, publish, quality
 from crease.plans.chain import Chain
 
 
@@ -152,3 +152,51 @@ def season_summary(spark: SparkSession, folder: str) -> DataFrame:
 def first_innings_advantage(spark: SparkSession, folder: str) -> DataFrame:
     chain = Chain(spark, folder)
     return A.first_innings_advantage(chain.matches, chain.deliveries)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(Chain(spark, folder).linked)
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return quality.foreign_key_violations(chain.clean_deliveries, chain.matches)
+
+
+def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return quality.schema_violations(chain.clean_matches, chain.clean_deliveries_with_ball)
+
+
+def extras_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.extras_mismatches(Chain(spark, folder).clean_deliveries)
+
+
+def runs_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return quality.runs_reconciliation(chain.matches, chain.deliveries)
+
+
+def unlinked_feed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return quality.unlinked_feed_matches(chain.clean_deliveries, chain.match_index, chain.linked)
+
+
+def late_shard_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_shard_report(Chain(spark, folder).inputs.raw_deliveries)
+
+
+# --- approximate summaries -------------------------------------------------------
+
+def approx_distinct_batsmen_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_batsmen_by_season(Chain(spark, folder).deliveries)
+
+
+def approx_match_runs_quantiles_by_venue(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_match_runs_quantiles_by_venue(Chain(spark, folder).deliveries)
+
+
+def approx_top_batsmen(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_batsmen(Chain(spark, folder).deliveries)

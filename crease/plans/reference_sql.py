@@ -335,3 +335,67 @@ SELECT m.season, count(*) AS matches,
 FROM publish_matches m JOIN first f ON f.match_id = m.match_id
 WHERE m.winner IS NOT NULL AND m.winner <> 'No Result'
 GROUP BY m.season"""
+
+PRIMARY_KEY_VIOLATIONS = PUBLISHED_TABLES + """
+SELECT match_id, count(*) AS rows FROM link_match_ids
+GROUP BY match_id HAVING match_id IS NULL OR count(*) > 1"""
+
+FOREIGN_KEY_VIOLATIONS = PUBLISHED_TABLES + """
+SELECT c.match_id, count(*) AS rows FROM clean_deliveries c
+WHERE NOT EXISTS (SELECT 1 FROM publish_matches p WHERE p.match_id = c.match_id)
+GROUP BY c.match_id"""
+
+_DELIVERY_LIMITS = {
+    "season": 50, "venue": 255, "batting_team": 100, "bowling_team": 100, "batsman": 100,
+    "non_striker": 100, "bowler": 100, "dismissal_kind": 100, "player_dismissed": 100,
+    "other_wicket_type": 100, "other_player_dismissed": 100, "fielder_1": 100,
+    "fielder_2": 100, "fielder_3": 100,
+}
+
+
+def _long_values(table: str, source: str, limits: dict[str, int]) -> str:
+    return "\n  UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c}::VARCHAR AS value "
+        f"FROM {source} WHERE length({c}) > {n}" for c, n in limits.items())
+
+
+SCHEMA_VIOLATIONS = PUBLISHED_TABLES + f"""
+SELECT table_name, column_name, value, count(*) AS rows FROM (
+  {_long_values('matches', 'clean_matches', _LIMITS)}
+  UNION ALL {_long_values('deliveries', 'clean_deliveries', _DELIVERY_LIMITS)}
+  UNION ALL SELECT 'deliveries', 'ball', ball::VARCHAR FROM kept
+            WHERE ball IS NOT NULL AND TRY_CAST(ball AS DECIMAL(4,2)) IS NULL)
+GROUP BY 1, 2, 3"""
+
+EXTRAS_MISMATCHES = PUBLISHED_TABLES + """
+SELECT match_id, innings, count(*) AS bad_rows FROM clean_deliveries
+WHERE extras IS DISTINCT FROM (wides + noballs + byes + legbyes + penalty) OR total_runs IS NULL
+GROUP BY 1, 2"""
+
+RUNS_RECONCILIATION = PUBLISHED_TABLES + """
+, sheet AS (
+  SELECT match_id, team1 AS team, team1_runs AS sheet_runs FROM publish_matches
+  UNION ALL SELECT match_id, team2, team2_runs FROM publish_matches),
+balls AS (
+  SELECT match_id, batting_team AS team, sum(total_runs)::BIGINT AS ball_runs
+  FROM deliveries WHERE innings IN (1, 2) GROUP BY 1, 2)
+SELECT DISTINCT s.match_id, s.team, s.sheet_runs, b.ball_runs
+FROM sheet s LEFT JOIN balls b ON b.match_id = s.match_id AND b.team = s.team
+WHERE s.sheet_runs IS DISTINCT FROM b.ball_runs"""
+
+UNLINKED_FEED_MATCHES = PUBLISHED_TABLES + """
+SELECT match_id, match_id IN (SELECT match_id FROM match_index) AS in_index, balls, start_date
+FROM (SELECT c.match_id, count(*) AS balls, min(c.start_date) AS start_date
+      FROM clean_deliveries c
+      WHERE NOT EXISTS (SELECT 1 FROM link_match_ids l WHERE l.match_id = c.match_id)
+      GROUP BY c.match_id)"""
+
+LATE_SHARD_REPORT = f"""
+SELECT * FROM (
+  SELECT source_file, min(match_id) AS match_id, min({_date('start_date')}) AS start_date,
+         min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival,
+         count(DISTINCT arrived_at) AS copies,
+         floor((epoch(min(arrived_at)) - epoch(min({_date('start_date')})::TIMESTAMP)) / 86400)::INTEGER
+           AS days_late
+  FROM raw_deliveries GROUP BY source_file)
+WHERE days_late > 2 OR copies > 1"""
