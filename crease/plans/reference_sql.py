@@ -399,3 +399,83 @@ SELECT * FROM (
            AS days_late
   FROM raw_deliveries GROUP BY source_file)
 WHERE days_late > 2 OR copies > 1"""
+
+_TRAINING = PUBLISHED_TABLES + """
+, training AS (
+  SELECT team1, team2, venue, toss_winner, toss_decision, winner FROM link_match_ids
+  WHERE winner <> 'No Result' AND team1 IS NOT NULL AND team2 IS NOT NULL AND venue IS NOT NULL
+    AND toss_winner IS NOT NULL AND toss_decision IS NOT NULL),
+vocab AS (
+  SELECT domain, value, (row_number() OVER (PARTITION BY domain ORDER BY value) - 1)::INTEGER AS code
+  FROM (SELECT 'team' AS domain, team1 AS value FROM training
+        UNION SELECT 'team', team2 FROM training
+        UNION SELECT 'team', toss_winner FROM training
+        UNION SELECT 'team', winner FROM training
+        UNION SELECT 'venue', venue FROM training
+        UNION SELECT 'toss_decision', toss_decision FROM training)),
+encoded AS (
+  SELECT t.*, a.code AS team1_code, b.code AS team2_code, v.code AS venue_code,
+         w.code AS toss_winner_code, d.code AS toss_decision_code, l.code AS label
+  FROM training t
+  JOIN vocab a ON a.domain = 'team' AND a.value = t.team1
+  JOIN vocab b ON b.domain = 'team' AND b.value = t.team2
+  JOIN vocab v ON v.domain = 'venue' AND v.value = t.venue
+  JOIN vocab w ON w.domain = 'team' AND w.value = t.toss_winner
+  JOIN vocab d ON d.domain = 'toss_decision' AND d.value = t.toss_decision
+  JOIN vocab l ON l.domain = 'team' AND l.value = t.winner),
+checked_fixtures AS (
+  SELECT f.*, CASE
+      WHEN f.team1 IS NULL OR f.team2 IS NULL
+        OR f.team1 NOT IN (SELECT value FROM vocab WHERE domain = 'team')
+        OR f.team2 NOT IN (SELECT value FROM vocab WHERE domain = 'team') THEN 'unknown_team'
+      WHEN f.team1 = f.team2 THEN 'same_team'
+      WHEN f.toss_winner IS NULL OR (f.toss_winner <> f.team1 AND f.toss_winner <> f.team2)
+        THEN 'toss_winner_not_playing'
+      WHEN f.venue IS NULL OR f.venue NOT IN (SELECT value FROM vocab WHERE domain = 'venue')
+        THEN 'unknown_venue'
+      WHEN f.toss_decision IS NULL OR f.toss_decision NOT IN ('field', 'bat') THEN 'bad_decision'
+    END AS reason
+  FROM fixtures f)
+"""
+
+FIT_VOCABULARIES = _TRAINING + "SELECT * FROM vocab"
+
+ENCODE_FEATURES = _TRAINING + """
+SELECT team1, team2, venue, toss_winner, toss_decision, winner, team1_code, team2_code, venue_code,
+       toss_winner_code, toss_decision_code, label FROM encoded"""
+
+DISTINCT_COUNTS = _TRAINING + """
+SELECT (SELECT count(*) FROM vocab WHERE domain = 'team') AS teams,
+       count(DISTINCT venue) AS venues, count(DISTINCT toss_decision) AS toss_decisions
+FROM training"""
+
+STRATIFIED_SPLIT = _TRAINING + """
+, sizes AS (SELECT winner, count(*) AS n_c FROM encoded GROUP BY winner),
+totals AS (SELECT sum(n_c) AS n, (sum(n_c) + 4) // 5 AS t, count(*) AS k, min(n_c) AS smallest FROM sizes),
+base AS (
+  SELECT s.winner, s.n_c, (x.t * s.n_c) // x.n AS fl, (x.t * s.n_c) % x.n AS rem, x.t
+  FROM sizes s, totals x),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY rem DESC, winner) AS rr, t - sum(fl) OVER () AS leftover FROM base)
+SELECT winner, n_c::BIGINT AS rows,
+       (fl + CASE WHEN rr <= leftover THEN 1 ELSE 0 END)::BIGINT AS test_rows,
+       (n_c - fl - CASE WHEN rr <= leftover THEN 1 ELSE 0 END)::BIGINT AS train_rows
+FROM ranked
+WHERE (SELECT smallest FROM totals) >= 2 AND (SELECT t FROM totals) >= (SELECT k FROM totals)"""
+
+VALID_FIXTURES = _TRAINING + "SELECT fixture_id, reason FROM checked_fixtures"
+
+HEAD_TO_HEAD_PROBABILITIES = _TRAINING + """
+, stand_in AS (
+  SELECT fixture_id, team1, team2, ((fixture_id % 10 + 10) % 10) / 20.0 AS p1,
+         ((fixture_id % 7 + 7) % 7) / 20.0 AS p2
+  FROM checked_fixtures WHERE reason IS NULL),
+normed AS (
+  SELECT fixture_id, team1, team2,
+         CASE WHEN p1 + p2 > 0 THEN p1::DOUBLE / (p1 + p2) ELSE 0.5 END AS p1_norm,
+         CASE WHEN p1 + p2 > 0 THEN p2::DOUBLE / (p1 + p2) ELSE 0.5 END AS p2_norm
+  FROM stand_in)
+SELECT fixture_id, team1, team2, p1_norm, p2_norm,
+       CASE WHEN p1_norm > p2_norm THEN team1 ELSE team2 END AS winner,
+       CASE WHEN p1_norm > p2_norm THEN p1_norm ELSE p2_norm END AS winner_prob
+FROM normed"""

@@ -58,6 +58,18 @@ class ValidationError(RuntimeError):
     """A staged table version failed its checks and was not published."""
 
 
+def next_version_path(spark: SparkSession, root: str) -> str:
+    """Path of the next unused version folder under ``root``."""
+    taken = [v for v, _ in _versions(spark, root)]
+    return f"{root.rstrip('/')}/v={(max(taken) + 1 if taken else 1):06d}"
+
+
+def mark_valid(spark: SparkSession, path: str) -> None:
+    """Make a fully written version visible to readers."""
+    jvm, fs, jpath = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, VALID_MARKER), False).close()
+
+
 def publish_version(df: DataFrame, root: str,
                     checks: Callable[[DataFrame], list[str]] | None = None,
                     partition_by: list[str] | None = None) -> str:
@@ -68,8 +80,7 @@ def publish_version(df: DataFrame, root: str,
     unmarked, invisible to readers.  Returns the published version's path.
     """
     spark = df.sparkSession
-    taken = [v for v, _ in _versions(spark, root)]
-    path = f"{root.rstrip('/')}/v={(max(taken) + 1 if taken else 1):06d}"
+    path = next_version_path(spark, root)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -78,6 +89,5 @@ def publish_version(df: DataFrame, root: str,
     failures = checks(staged) if checks else []
     if failures:
         raise ValidationError(f"{path}: " + "; ".join(failures))
-    jvm, fs, jpath = _fs(spark, path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(jpath, VALID_MARKER), False).close()
+    mark_valid(spark, path)
     return path
