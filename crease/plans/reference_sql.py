@@ -400,7 +400,7 @@ SELECT * FROM (
   FROM raw_deliveries GROUP BY source_file)
 WHERE days_late > 2 OR copies > 1"""
 
-_TRAINING = PUBLISHED_TABLES + """
+TRAINING_TABLES = PUBLISHED_TABLES + """
 , training AS (
   SELECT team1, team2, venue, toss_winner, toss_decision, winner FROM link_match_ids
   WHERE winner <> 'No Result' AND team1 IS NOT NULL AND team2 IS NOT NULL AND venue IS NOT NULL
@@ -438,18 +438,18 @@ checked_fixtures AS (
   FROM fixtures f)
 """
 
-FIT_VOCABULARIES = _TRAINING + "SELECT * FROM vocab"
+FIT_VOCABULARIES = TRAINING_TABLES + "SELECT * FROM vocab"
 
-ENCODE_FEATURES = _TRAINING + """
+ENCODE_FEATURES = TRAINING_TABLES + """
 SELECT team1, team2, venue, toss_winner, toss_decision, winner, team1_code, team2_code, venue_code,
        toss_winner_code, toss_decision_code, label FROM encoded"""
 
-DISTINCT_COUNTS = _TRAINING + """
+DISTINCT_COUNTS = TRAINING_TABLES + """
 SELECT (SELECT count(*) FROM vocab WHERE domain = 'team') AS teams,
        count(DISTINCT venue) AS venues, count(DISTINCT toss_decision) AS toss_decisions
 FROM training"""
 
-STRATIFIED_SPLIT = _TRAINING + """
+STRATIFIED_SPLIT = TRAINING_TABLES + """
 , sizes AS (SELECT winner, count(*) AS n_c FROM encoded GROUP BY winner),
 totals AS (SELECT sum(n_c) AS n, (sum(n_c) + 4) // 5 AS t, count(*) AS k, min(n_c) AS smallest FROM sizes),
 base AS (
@@ -463,19 +463,4 @@ SELECT winner, n_c::BIGINT AS rows,
 FROM ranked
 WHERE (SELECT smallest FROM totals) >= 2 AND (SELECT t FROM totals) >= (SELECT k FROM totals)"""
 
-VALID_FIXTURES = _TRAINING + "SELECT fixture_id, reason FROM checked_fixtures"
-
-HEAD_TO_HEAD_PROBABILITIES = _TRAINING + """
-, stand_in AS (
-  SELECT fixture_id, team1, team2, ((fixture_id % 10 + 10) % 10) / 20.0 AS p1,
-         ((fixture_id % 7 + 7) % 7) / 20.0 AS p2
-  FROM checked_fixtures WHERE reason IS NULL),
-normed AS (
-  SELECT fixture_id, team1, team2,
-         CASE WHEN p1 + p2 > 0 THEN p1::DOUBLE / (p1 + p2) ELSE 0.5 END AS p1_norm,
-         CASE WHEN p1 + p2 > 0 THEN p2::DOUBLE / (p1 + p2) ELSE 0.5 END AS p2_norm
-  FROM stand_in)
-SELECT fixture_id, team1, team2, p1_norm, p2_norm,
-       CASE WHEN p1_norm > p2_norm THEN team1 ELSE team2 END AS winner,
-       CASE WHEN p1_norm > p2_norm THEN p1_norm ELSE p2_norm END AS winner_prob
-FROM normed"""
+VALID_FIXTURES = TRAINING_TABLES + "SELECT fixture_id, reason FROM checked_fixtures"
