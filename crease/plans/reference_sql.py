@@ -176,17 +176,20 @@ PUBLISH_MATCHES = PUBLISHED_TABLES + "SELECT * FROM publish_matches"
 
 CLEAN_DELIVERIES = PUBLISHED_TABLES + "SELECT * FROM clean_deliveries"
 
-PUBLISH_DELIVERIES = PUBLISHED_TABLES + """
-SELECT row_number() OVER (ORDER BY match_id, innings, ball, season, start_date, venue,
-         actual_delivery, batting_team, bowling_team, batsman, non_striker, bowler,
-         batsman_runs, extras, wides, noballs, byes, legbyes, penalty, non_boundary,
-         dismissal_kind, player_dismissed, other_wicket_type, other_player_dismissed,
-         fielder_1, fielder_2, fielder_3, total_runs NULLS FIRST)::BIGINT AS id, *
+_DELIVERY_ORDER = ("match_id, innings, ball, season, start_date, venue, actual_delivery, batting_team, "
+                   "bowling_team, batsman, non_striker, bowler, batsman_runs, extras, wides, noballs, "
+                   "byes, legbyes, penalty, non_boundary, dismissal_kind, player_dismissed, "
+                   "other_wicket_type, other_player_dismissed, fielder_1, fielder_2, fielder_3, total_runs")
+
+PUBLISH_DELIVERIES = PUBLISHED_TABLES + f"""
+SELECT row_number() OVER (ORDER BY {', '.join(c.strip() + ' NULLS FIRST' for c in _DELIVERY_ORDER.split(','))})::BIGINT
+         AS id, *
 FROM deliveries"""
 
 DUPLICATE_MATCH_ROWS = PUBLISHED_TABLES + """
-SELECT date, team1, team2, venue, count(*) AS copies
-FROM ms_prepared GROUP BY ALL HAVING count(*) > 1"""
+SELECT date, team1, team2, venue, copies
+FROM (SELECT *, count(*) AS copies FROM ms_prepared GROUP BY ALL)
+WHERE copies > 1"""
 
 TEAM_WINS = PUBLISHED_TABLES + """
 SELECT winner, count(*) AS wins FROM publish_matches
