@@ -262,3 +262,27 @@ def first_innings_advantage(matches: DataFrame, deliveries: DataFrame) -> DataFr
         _count().alias("matches"),
         _count_if(F.col("winner") == F.col("_first")).alias("bat_first_wins"))
     return agg.withColumn("pct", ratio_half_up("bat_first_wins", "matches", factor=100))
+
+
+def bowler_economy(deliveries: DataFrame) -> DataFrame:
+    """Per (season, bowler): legal balls bowled, runs conceded (off the bat,
+    wides and no-balls; byes, leg byes and penalties are not charged to the
+    bowler), credited wickets and runs conceded per six legal balls."""
+    conceded = (F.coalesce(F.col("batsman_runs"), F.lit(0)) + F.col("wides") + F.col("noballs")).cast("long")
+    agg = deliveries.groupBy("season", "bowler").agg(
+        _count_if((F.col("wides") == 0) & (F.col("noballs") == 0)).alias("legal_balls"),
+        F.sum(conceded).alias("runs_conceded"),
+        _count_if(is_credited("dismissal_kind")).alias("wickets"))
+    return agg.withColumn("economy", ratio_half_up("runs_conceded", "legal_balls", factor=6))
+
+
+def batting_strike_rates(deliveries: DataFrame) -> DataFrame:
+    """Per (season, batsman): runs off the bat, balls faced (every ball but a
+    wide), boundary fours and sixes, and runs per hundred balls faced."""
+    boundary = ~F.col("non_boundary")
+    agg = deliveries.groupBy("season", "batsman").agg(
+        F.sum("batsman_runs").alias("runs"),
+        _count_if(F.col("wides") == 0).alias("balls_faced"),
+        _count_if((F.col("batsman_runs") == 4) & boundary).alias("fours"),
+        _count_if((F.col("batsman_runs") == 6) & boundary).alias("sixes"))
+    return agg.withColumn("strike_rate", ratio_half_up("runs", "balls_faced", factor=100))

@@ -200,3 +200,11 @@ def approx_match_runs_quantiles_by_venue(spark: SparkSession, folder: str) -> Da
 
 def approx_top_batsmen(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_batsmen(Chain(spark, folder).deliveries)
+
+
+def bowler_economy(spark: SparkSession, folder: str) -> DataFrame:
+    return A.bowler_economy(Chain(spark, folder).deliveries)
+
+
+def batting_strike_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return A.batting_strike_rates(Chain(spark, folder).deliveries)

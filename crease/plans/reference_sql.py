@@ -467,3 +467,21 @@ FROM ranked
 WHERE (SELECT smallest FROM totals) >= 2 AND (SELECT t FROM totals) >= (SELECT k FROM totals)"""
 
 VALID_FIXTURES = TRAINING_TABLES + "SELECT fixture_id, reason FROM checked_fixtures"
+
+BOWLER_ECONOMY = PUBLISHED_TABLES + f"""
+SELECT season, bowler, legal_balls, runs_conceded, wickets,
+       {_round('runs_conceded', 'legal_balls', 6)} AS economy
+FROM (SELECT season, bowler,
+             count(*) FILTER (WHERE wides = 0 AND noballs = 0) AS legal_balls,
+             sum(coalesce(batsman_runs, 0) + wides + noballs)::BIGINT AS runs_conceded,
+             count(*) FILTER (WHERE dismissal_kind IN {_CREDITED}) AS wickets
+      FROM deliveries GROUP BY 1, 2)"""
+
+BATTING_STRIKE_RATES = PUBLISHED_TABLES + f"""
+SELECT season, batsman, runs, balls_faced, fours, sixes,
+       {_round('runs', 'balls_faced', 100)} AS strike_rate
+FROM (SELECT season, batsman, sum(batsman_runs)::BIGINT AS runs,
+             count(*) FILTER (WHERE wides = 0) AS balls_faced,
+             count(*) FILTER (WHERE batsman_runs = 4 AND NOT non_boundary) AS fours,
+             count(*) FILTER (WHERE batsman_runs = 6 AND NOT non_boundary) AS sixes
+      FROM deliveries GROUP BY 1, 2)"""
