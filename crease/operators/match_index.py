@@ -1,8 +1,11 @@
 """The match index: one row per feed info file, keyed by the feed's match id.
 
-Each info file is a small text of ``info,<key>,<value>`` lines.  The whole
-parse is one projection of array functions over the file's text, so it runs
-where the file was read and needs no shuffle.
+Each info file is a small text of ``info,<key>,<value>`` lines.  A line counts
+when, stripped of white space and split on every comma (quotes are not
+special), it has at least three fields and the first is ``info``; the third
+field is the value.  The parse is one projection over each file's text: two
+anchored regular-expression scans find the ``date`` and ``team`` values, so
+it runs where the file was read, needs no shuffle and stays in generated code.
 """
 
 from __future__ import annotations
@@ -10,44 +13,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import parse_ymd, strip_space, unordered_pair
+from crease.functions import UNICODE_SPACE, parse_ymd, unordered_pair
 from crease.operators.teams import TeamNames
 
 # An info file's name: the feed's numeric match id followed by this suffix.
 INFO_NAME_PATTERN = r"^([0-9]+)_info\.csv$"
 
-# Line breaks of the info files: CRLF, lone CR or LF.
-LINE_BREAK = r"\r\n|\r|\n"
-
 # Reject reasons, in the order they are tested.
 REJECT_REASONS = ("bad_name", "no_date", "too_few_teams", "bad_date")
 
+# White space that may pad a line (every Unicode space except the line breaks).
+_PAD = "[" + "".join(f"\\u{ord(c):04x}" for c in UNICODE_SPACE if c not in "\r\n") + "]"
+
+
+def info_value_pattern(key: str) -> str:
+    """Regex whose group 1 is the third field of every counted ``info,<key>``
+    line.  Lines end at '\\n' only ((?d)), after CR and CRLF have been turned
+    into '\\n'.  A value followed by a comma is taken as is; a value that ends
+    the line loses its trailing white space, as the stripped line would."""
+    return rf"(?md)^{_PAD}*info,{key},([^,\n]*(?=,)|[^,\n]*?(?={_PAD}*$))"
+
 
 def parse_info_files(info_files: DataFrame, teams: TeamNames) -> DataFrame:
     """Every info file with its parsed fields and a reject reason (null when kept).
 
-    Lines are split on line breaks, stripped and split on every comma (quotes
-    are not special).  A line counts when it has at least three fields and the
-    first is ``info``.  The last ``date`` line and the first two ``team`` lines
-    win; team names are canonicalised.
+    The last ``date`` line and the first two ``team`` lines win; team names
+    are canonicalised.  An input split into fewer partitions than the
+    session's parallelism (a few large files) is spread out first, since the
+    text scans are the costly part.
     """
+    spark = info_files.sparkSession
+    parallel = spark.sparkContext.defaultParallelism
+    if info_files.rdd.getNumPartitions() < parallel:
+        info_files = info_files.repartition(parallel)
     name_id = F.regexp_extract("file_name", INFO_NAME_PATTERN, 1)
-    lines = F.split(F.col("content"), LINE_BREAK)
-    fields = F.transform(lines, lambda line: F.split(strip_space(line), ","))
-    info = F.filter(fields, lambda f: (F.size(f) >= 3) & (f[0] == F.lit("info")))
-    parsed = info_files.select(
-        "file_name",
+    text = F.translate(F.col("content"), "\r", "\n")
+    # The scans sit inside a one-row generator: filters on their results are
+    # then applied after it, instead of being pushed below it with the scans
+    # copied into the filter (which would run every scan twice).
+    scans = F.struct(
         F.when(name_id != "", name_id.try_cast("long")).alias("match_id"),
-        info.alias("_info"),
+        F.regexp_extract_all(text, F.lit(info_value_pattern("date")), 1).alias("_dates"),
+        F.regexp_extract_all(text, F.lit(info_value_pattern("team")), 1).alias("_team_values"),
     )
-    dates = F.filter("_info", lambda f: f[1] == F.lit("date"))
-    team_lines = F.filter("_info", lambda f: f[1] == F.lit("team"))
+    parsed = info_files.select("file_name", F.inline(F.array(scans)))
     parsed = parsed.select(
         "file_name", "match_id",
-        F.try_element_at(dates, F.lit(-1))[2].alias("_date_text"),
-        F.size(team_lines).alias("_teams"),
-        F.try_element_at(team_lines, F.lit(1))[2].alias("_team_a"),
-        F.try_element_at(team_lines, F.lit(2))[2].alias("_team_b"),
+        F.try_element_at("_dates", F.lit(-1)).alias("_date_text"),
+        F.size("_team_values").alias("_teams"),
+        F.try_element_at("_team_values", F.lit(1)).alias("_team_a"),
+        F.try_element_at("_team_values", F.lit(2)).alias("_team_b"),
     )
     parsed = teams.apply(parsed, ["_team_a", "_team_b"])
     index_date = parse_ymd("_date_text")

@@ -19,6 +19,9 @@ FILES = [
     ("7_info.csv", 'info,venue,"Ground, Town"\ninfo,team,B\ninfo,team,A\ninfo,date,2021/5/6\nbad\ninfo,x\n'),
     ("8_info.csv", "info,team,A\rinfo,team,a\rinfo,date,2021/05/06\r"),
     ("9_info.csv", "information,date,2020/01/01\ninfo,team,A\ninfo,team,B\n"),
+    ("10_info.csv", "\u3000info,team,A \x0b\ninfo, team,X\ninfo,team\ninfo,team,B ,x\n"
+                    "info,date,2020/01/01 ,x\n\xa0info,date,2020/1/2\t \n"),
+    ("11_info.csv", "info,team,A\ninfo,team,B\ninfo,date,2020/01/03\ninfo,date,2020/01/01 ,x\n"),
 ]
 
 
@@ -36,6 +39,7 @@ def test_kept_files_take_last_date_first_two_teams_and_aliases(spark):
         2: (dt.date(2020, 4, 7), "Bears", "Wolves"),
         7: (dt.date(2021, 5, 6), "A", "B"),
         8: (dt.date(2021, 5, 6), "A", "a"),
+        10: (dt.date(2020, 1, 2), "A", "B"),
     }
 
 
@@ -48,6 +52,7 @@ def test_every_other_file_is_rejected_with_its_first_reason(spark):
         "5_info.csv": "bad_date",
         "6r0_info.csv": "bad_name",
         "9_info.csv": "no_date",
+        "11_info.csv": "bad_date",
     }
     kept = {r.match_id for r in build_match_index(info, teams).collect()}
     assert len(got) + len(kept) == len(FILES)
