@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease import cricket as C
+from crease.session import checkpoint_dir
 
 TEAM, VENUE, DECISION = "team", "venue", "toss_decision"
 
@@ -116,6 +117,10 @@ def stratified_split(encoded: DataFrame, seed: int = SPLIT_SEED, bucket_bits: in
     """``encoded`` with a ``split`` column ('train' or 'test'): an exact
     per-winner hold-out whose rows are chosen by a seeded hash."""
     spark: SparkSession = encoded.sparkSession
+    checkpoint_dir(spark)
+    # Several passes read the rows (class sizes, bucket counts, the split):
+    # cut the lineage once so the upstream chain runs only once.
+    encoded = encoded.checkpoint(eager=True)
     sizes = {r["winner"]: r["rows"] for r in
              encoded.groupBy("winner").agg(F.count(F.lit(1)).alias("rows")).collect()}
     quota = split_quotas(sizes)

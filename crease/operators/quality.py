@@ -29,13 +29,17 @@ def foreign_key_violations(clean_deliveries: DataFrame, matches: DataFrame) -> D
 
 def _violations(df: DataFrame, table: str, limits: dict[str, int],
                 extra: list[tuple[str, Column, Column]] = ()) -> DataFrame:
-    checks = [F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"),
-                                               F.col(c).cast("string").alias("value")))
-              for c, n in limits.items() if c in df.columns]
-    checks += [F.when(test, F.struct(F.lit(name).alias("column_name"), value.alias("value")))
-               for name, test, value in extra]
+    tests = [(c, F.length(c) > n, F.col(c).cast("string")) for c, n in limits.items() if c in df.columns]
+    tests += list(extra)
+    # One generated-code filter keeps only rows with some violation; only
+    # those few rows build and explode the list of offending values.
+    any_bad = F.lit(False)
+    for _, test, _ in tests:
+        any_bad = any_bad | F.coalesce(test, F.lit(False))
+    checks = [F.when(test, F.struct(F.lit(name).alias("column_name"), value.alias("value")))
+              for name, test, value in tests]
     found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return (df.select(F.explode(found).alias("_v"))
+    return (df.filter(any_bad).select(F.explode(found).alias("_v"))
             .select(F.lit(table).alias("table_name"), "_v.column_name", "_v.value"))
 
 
