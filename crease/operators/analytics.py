@@ -276,6 +276,18 @@ def bowler_economy(deliveries: DataFrame) -> DataFrame:
     return agg.withColumn("economy", ratio_half_up("runs_conceded", "legal_balls", factor=6))
 
 
+def partnerships(deliveries: DataFrame) -> DataFrame:
+    """Per innings and pair of batters at the crease (in either order): runs
+    scored while they batted together (all runs, nulls ignored) and the balls
+    they faced (every ball but a wide)."""
+    lo, hi = unordered_pair("batsman", "non_striker")
+    pairs = deliveries.select("match_id", "innings", "batting_team", lo.alias("batter_lo"),
+                              hi.alias("batter_hi"), "total_runs", "wides")
+    return (pairs.filter(F.col("batter_lo").isNotNull())
+            .groupBy("match_id", "innings", "batting_team", "batter_lo", "batter_hi")
+            .agg(F.sum("total_runs").alias("runs"), _count_if(F.col("wides") == 0).alias("balls")))
+
+
 def batting_strike_rates(deliveries: DataFrame) -> DataFrame:
     """Per (season, batsman): runs off the bat, balls faced (every ball but a
     wide), boundary fours and sixes, and runs per hundred balls faced."""

@@ -206,5 +206,9 @@ def bowler_economy(spark: SparkSession, folder: str) -> DataFrame:
     return A.bowler_economy(Chain(spark, folder).deliveries)
 
 
+def partnerships(spark: SparkSession, folder: str) -> DataFrame:
+    return A.partnerships(Chain(spark, folder).deliveries)
+
+
 def batting_strike_rates(spark: SparkSession, folder: str) -> DataFrame:
     return A.batting_strike_rates(Chain(spark, folder).deliveries)

@@ -485,3 +485,10 @@ FROM (SELECT season, batsman, sum(batsman_runs)::BIGINT AS runs,
              count(*) FILTER (WHERE batsman_runs = 4 AND NOT non_boundary) AS fours,
              count(*) FILTER (WHERE batsman_runs = 6 AND NOT non_boundary) AS sixes
       FROM deliveries GROUP BY 1, 2)"""
+
+PARTNERSHIPS = PUBLISHED_TABLES + """
+SELECT match_id, innings, batting_team, least(batsman, non_striker) AS batter_lo,
+       greatest(batsman, non_striker) AS batter_hi, sum(total_runs)::BIGINT AS runs,
+       count(*) FILTER (WHERE wides = 0) AS balls
+FROM deliveries WHERE batsman IS NOT NULL AND non_striker IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5"""
