@@ -9,7 +9,7 @@ boundary bucket per class is ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease import cricket as C
@@ -73,20 +73,24 @@ def vocabulary_lists(vocab: DataFrame, limit: int = 1_000_000) -> dict[str, list
     return {d: sorted(v, key=lambda s: s.encode("utf-8")) for d, v in lists.items()}
 
 
-def _lookup(vocab: dict[str, list[str]], domain: str) -> Column:
-    values = vocab[domain]
-    if not values:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.lit(values), F.lit(list(range(len(values)))))
-
-
 def encode_features(rows: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
-    """Training rows with five integer feature codes and the integer label."""
-    maps = {d: _lookup(vocab, d) for d in DOMAIN_COLUMNS}
-    codes = [F.try_element_at(maps[domain], F.col(c)).cast("int").alias(name)
-             for c, (name, domain) in CODE_COLUMNS.items()]
-    label = F.try_element_at(maps[TEAM], F.col(C.LABEL_COLUMN)).cast("int").alias("label")
-    return rows.select(*C.FEATURE_COLUMNS, C.LABEL_COLUMN, *codes, label)
+    """Training rows with five integer feature codes and the integer label.
+
+    Each code is a hash lookup: a left join against that domain's code book,
+    broadcast because the books are bounded by ``vocabulary_lists``' check
+    (a value outside the books gets null).
+    """
+    spark = rows.sparkSession
+    columns = list(C.FEATURE_COLUMNS) + [C.LABEL_COLUMN]
+    domains = [CODE_COLUMNS[c][1] for c in C.FEATURE_COLUMNS] + [TEAM]
+    names = [CODE_COLUMNS[c][0] for c in C.FEATURE_COLUMNS] + ["label"]
+    books = {d: spark.createDataFrame(list(zip(values, range(len(values)))), "_value string, _code int")
+             for d, values in vocab.items()}
+    out = rows.select(*columns)
+    for column, domain, name in zip(columns, domains, names):
+        book = F.broadcast(books[domain].withColumnRenamed("_code", name))
+        out = out.join(book, out[column] == book["_value"], "left").drop("_value")
+    return out.select(*columns, *names)
 
 
 class SplitError(ValueError):

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from crease.functions import canonical_team, strip_space
 
 # Alias lists up to this many entries become a map literal evaluated inside
-# generated code; longer lists are joined instead, so nothing unbounded is
-# ever pulled to the driver or embedded in a plan.
-ALIAS_LITERAL_LIMIT = 10_000
+# generated code.  A map lookup scans its keys one by one, so longer lists
+# are joined instead (one hash join per team column, broadcast only when
+# Spark's size estimate allows); nothing unbounded is ever pulled to the
+# driver or embedded in a plan.
+ALIAS_LITERAL_LIMIT = 64
 
 
 def alias_map(aliases: DataFrame | None, limit: int = ALIAS_LITERAL_LIMIT) -> Column | None:

@@ -81,3 +81,16 @@ def test_master_file_replaces_every_shard(spark):
     raw = spark.createDataFrame(rows, C.RAW_DELIVERY_SCHEMA)
     got = [r.match_id for r in cleaning.clean_deliveries(raw, TeamNames(None)).collect()]
     assert got == [7]
+
+
+def test_long_alias_lists_take_the_join_path_with_the_same_result(spark):
+    aliases = spark.createDataFrame([(f"Old {i}", f"New {i}") for i in range(100)] + [("Lions ", "Cats")],
+                                    "alias string, canonical string")
+    rows = spark.createDataFrame([(" Old 7\t",), ("Old 99",), ("old 7",), (None,), ("Lions ",), ("Lions",)], "t string")
+    long_list = TeamNames(aliases)
+    assert long_list.lookup is None
+    literal = TeamNames(aliases, limit=1000)
+    assert literal.lookup is not None
+    got = sorted(long_list.apply(rows, ["t"]).collect(), key=str)
+    assert got == sorted(literal.apply(rows, ["t"]).collect(), key=str)
+    assert sorted((r.t for r in got), key=str) == sorted(["New 7", "New 99", "old 7", None, "Lions", "Lions"], key=str)
