@@ -58,6 +58,18 @@ class ValidationError(RuntimeError):
     """A staged table version failed its checks and was not published."""
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    _, fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path``."""
+    _, fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
+
+
 def next_version_path(spark: SparkSession, root: str) -> str:
     """Path of the next unused version folder under ``root``."""
     taken = [v for v, _ in _versions(spark, root)]
