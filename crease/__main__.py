@@ -10,6 +10,7 @@ as Parquet to ``--out``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from crease.plans import jobs, loading, modeling
@@ -20,7 +21,8 @@ def catalogue() -> dict:
     for module in (jobs, modeling):
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if (inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
+                    and list(inspect.signature(fn).parameters) == ["spark", "folder"]):
                 table[name] = fn
     table.pop("checked_fixtures", None)
     table.update({
