@@ -3,9 +3,10 @@ their own names (raw_matches, info_files, raw_deliveries, fixtures,
 team_aliases).
 
 Each constant is a complete query whose result must equal the Spark job of the
-same name.  The SQL rebuilds the published tables independently, with a plain
-band join for the linking and correlated-free window picks, so agreement is a
-real check on the Spark plans rather than a restatement of them.
+same name.  The SQL rebuilds the published tables independently — info files
+are parsed line by line, linking is a plain band join with a ranked pick, and
+ids are a global row number — so agreement is a real check on the Spark plans
+rather than a restatement of them.
 """
 
 from __future__ import annotations
