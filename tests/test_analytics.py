@@ -79,3 +79,28 @@ def test_top_batsmen_ranks_null_totals_first(spark):
             (1, "s", "v", 1, "A", "ten", "y", 10, 10, 0, 0, None)]
     got = [tuple(r) for r in A.top_batsmen(_balls(spark, rows)).collect()]
     assert got == [("nulls", None), ("ten", 10)]
+
+
+def test_first_innings_advantage_needs_one_batting_side_in_innings_one(spark):
+    m = _matches(spark, [(1, "s", "v", "A", "B", "A", "bat", "A", "p"),
+                         (2, "s", "v", "A", "B", "A", "bat", "A", "p"),
+                         (3, "s", "v", "A", "B", "A", "bat", "No Result", "p"),
+                         (4, "t", "v", "A", "B", "A", "bat", "B", "p")])
+    balls = _balls(spark, [
+        (1, "s", "v", 1, "A", "x", "y", 1, 1, 0, 0, None), (1, "s", "v", 2, "B", "x", "y", 1, 1, 0, 0, None),
+        (2, "s", "v", 1, "A", "x", "y", 1, 1, 0, 0, None), (2, "s", "v", 1, "B", "x", "y", 1, 1, 0, 0, None),
+        (3, "s", "v", 1, "A", "x", "y", 1, 1, 0, 0, None),
+        (4, "t", "v", 1, "A", "x", "y", 1, 1, 0, 0, None)])
+    got = sorted(map(tuple, A.first_innings_advantage(m, balls).collect()))
+    assert got == [("s", 1, 1, 100.0), ("t", 1, 0, 0.0)]
+
+
+def test_season_summary_keeps_seasons_from_either_table(spark):
+    m = _matches(spark, [(1, "s", "v", "A", "B", "A", "bat", "A", "p"),
+                         (2, "only sheets", "v", "A", "B", "A", "bat", "No Result", "p")])
+    balls = _balls(spark, [(1, "s", "v", 1, "A", "x", "y", 4, 5, 0, 0, "bowled"),
+                           (1, "s", "v", 2, "B", "x", "y", 1, 2, 0, 0, "run out"),
+                           (9, "only balls", "v", 1, "A", "x", "y", None, None, 0, 0, None)])
+    got = sorted(map(tuple, A.season_summary(m, balls).collect()))
+    assert got == [("only balls", 0, 0, None, 0, 1, None), ("only sheets", 1, 0, None, 0, 0, None),
+                   ("s", 1, 1, 7, 1, 1, 7.0)]
