@@ -65,3 +65,23 @@ def test_head_to_head_renormalises_and_gives_ties_to_team2(spark):
     assert got == {1: (0.75, 0.25, "A", 0.75), 2: (0.5, 0.5, "B", 0.5), 3: (0.5, 0.5, "B", 0.5)}
     sums = head_to_head(scored).select((F.col("p1_norm") + F.col("p2_norm")).alias("s")).collect()
     assert all(abs(r.s - 1) < 1e-12 for r in sums)
+
+
+def test_trained_model_meets_its_laws(spark, data_root):
+    import os
+
+    from crease.plans import modeling
+
+    folder = os.path.join(data_root, "sf0.01")
+    run = modeling.ModelRun(spark, folder)
+    split = run.split
+    accuracy = {r.split: r.accuracy for r in modeling.train_win_model(spark, folder).collect()}
+    assert 0 <= accuracy["test"] <= 1 and 0 <= accuracy["train"] <= 1
+    test_rows = split.filter(F.col("split") == "test")
+    majority = test_rows.groupBy("winner").count().agg(F.max("count")).first()[0] / test_rows.count()
+    assert accuracy["test"] >= majority
+    assert accuracy["train"] >= accuracy["test"] - 0.05
+    for r in modeling.class_probabilities(spark, folder).collect():
+        assert 0 <= r.p_team1 <= 1 and 0 <= r.p_team2 <= 1
+        assert r.p_team1 + r.p_team2 <= 1 + 1e-9
+    assert all(r.identical for r in modeling.model_roundtrip(spark, folder).collect())
