@@ -94,3 +94,19 @@ def test_long_alias_lists_take_the_join_path_with_the_same_result(spark):
     got = sorted(long_list.apply(rows, ["t"]).collect(), key=str)
     assert got == sorted(literal.apply(rows, ["t"]).collect(), key=str)
     assert sorted((r.t for r in got), key=str) == sorted(["New 7", "New 99", "old 7", None, "Lions", "Lions"], key=str)
+
+
+def test_cleaning_is_idempotent_on_real_sheets(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from crease.sources.tables import RawInputs
+
+    inputs = RawInputs.read(spark, os.path.join(data_root, "odd"))
+    teams = TeamNames(inputs.team_aliases)
+    once = cleaning.clean_matches(inputs.raw_matches, teams)
+    # Sheets that differed only in date spelling are equal after one pass, so
+    # a second pass collapses them and otherwise changes nothing.
+    again = cleaning.clean_matches(once.withColumn("date", F.date_format("date", "yyyy-MM-dd")), teams)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, once.dropDuplicates().collect()), key=str)
