@@ -63,3 +63,22 @@ def test_linking_matches_a_brute_force_band_join(spark, sheets, index):
         best = min(cands) if cands else (None, None)
         want.append((d, t1, t2, best[1], best[0]))
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_linking_keeps_the_row_count_and_ignores_partitioning(spark, data_root):
+    import os
+
+    from crease.plans.chain import Chain
+
+    chain = Chain(spark, os.path.join(data_root, "sf0.01"))
+    clean, index = chain.clean_matches, chain.match_index
+    base = link_match_ids(clean, index)
+    shuffled = link_match_ids(clean.repartition(7), index.repartition(3))
+    from pyspark.sql import functions as F
+
+    swapped = link_match_ids(clean.withColumns({"team1": F.col("team2"), "team2": F.col("team1")}), index)
+    assert base.count() == clean.count()
+    key = ["match_id", "gap", "date", "venue", "team1_players", "team2_players"]
+    assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+    assert sorted(map(tuple, base.select(*key).collect()), key=str) == \
+        sorted(map(tuple, swapped.select(*key).collect()), key=str)
