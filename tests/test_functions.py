@@ -38,3 +38,22 @@ def test_unordered_pair_ignores_order_and_nulls_the_key(spark):
     lo, hi = unordered_pair("t1", "t2")
     got = [tuple(r) for r in spark.createDataFrame(rows, "t1 string, t2 string").select(lo, hi).collect()]
     assert got == [("a", "b"), ("a", "b"), (None, None), ("x", "x")]
+
+
+def test_ratio_half_up_agrees_with_decimal_rounding(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**9)), min_size=1, max_size=40),
+           st.sampled_from([1, 6, 100]))
+    def check(pairs, factor):
+        df = spark.createDataFrame(pairs, "n long, d long")
+        got = [r[0] for r in df.select(ratio_half_up("n", "d", factor=factor)).collect()]
+        want = [float((Decimal(factor * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+                for n, d in pairs]
+        assert got == want
+
+    check()
