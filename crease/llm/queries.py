@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, token_counts, token_files
+from crease.llm import bpe, html_text, quality, token_counts, token_files
 from crease.session import checkpoint_dir
 
 TRAINING_LIMIT = 2048
@@ -51,3 +51,16 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     files = scratch(spark, "token-files")
     token_files.write_token_files(documents(spark, folder), vocabulary("byte_bpe_50k.json"), files)
     return token_files.read_token_files(spark, files).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and repetition measures of every document, and whether to keep it."""
+    return quality.score_quality(documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "n_covered_words", "longest_repeat")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return html_text.main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
