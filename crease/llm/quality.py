@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from crease.llm import flat, repeats
 
@@ -85,7 +86,5 @@ def score_quality(df: DataFrame, text: str = "text") -> DataFrame:
                     [*rows.columns, *(pa.array(m[k].astype(np.int64)) for k in MEASURES), pa.array(failed), pa.array(~failed & ~repetitive)],
                     names=[*rows.schema.names, *MEASURES, "base_failed", "kept"])
 
-    schema = df.schema
-    for name in MEASURES:
-        schema = schema.add(name, "long")
-    return df.mapInArrow(run, schema.add("base_failed", "boolean").add("kept", "boolean"))
+    added = [*(StructField(name, LongType()) for name in MEASURES), *(StructField(name, BooleanType()) for name in ("base_failed", "kept"))]
+    return df.mapInArrow(run, StructType([*df.schema, *added]))

@@ -6,10 +6,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, html_text, quality, token_counts, token_files
+from crease.llm import bpe, html_text, jaccard_join, personal_data, quality, secret_scan, token_counts, token_files
 from crease.session import checkpoint_dir
 
 TRAINING_LIMIT = 2048
@@ -64,3 +64,33 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return html_text.main_text(pages).select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as one text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_kind(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by pattern, and all spans."""
+    exact = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    return secret_scan.find_secrets(documents(spark, folder)).select(
+        "doc_id", *(count_kind(exact, k) for k in ("assign", "access", "hex")),
+        F.sha2(span_list(exact), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by pattern, and all spans."""
+    exact = F.filter("personal_data", lambda s: s["exact"])
+    return personal_data.find_personal_data(documents(spark, folder)).select(
+        "doc_id", *(count_kind(exact, k) for k in personal_data.KINDS),
+        F.sha2(span_list(exact), 256).alias("base_sha256"), span_list(F.col("personal_data")).alias("spans"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_copies(documents(spark, folder), scratch(spark, "near-copies")).drop("set_id")
