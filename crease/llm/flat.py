@@ -22,9 +22,9 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[65:91] += 32
 
-_VALUES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUES = np.random.default_rng(20240601).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_powers = np.ones(1, np.uint64)
+_powers = _inverses = np.ones(1, np.uint64)
 
 
 def powers(n: int) -> np.ndarray:
@@ -37,6 +37,16 @@ def powers(n: int) -> np.ndarray:
     return _powers[:n]
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    """The factors that undo the first ``n`` powers of the hash base."""
+    global _inverses
+    if len(_inverses) < n:
+        grown = np.full(1 << int(n).bit_length(), np.uint64(pow(int(_BASE), -1, 2**64)), np.uint64)
+        grown[0] = 1
+        _inverses = np.multiply.accumulate(grown)
+    return _inverses[:n]
+
+
 @dataclass
 class Chunk:
     """Whole texts laid end to end: text ``k`` is ``data[offsets[k]:offsets[k+1]]``
@@ -101,9 +111,9 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     within = np.arange(total) - np.repeat(first, lengths)
     taken = values[within + np.repeat(starts[some], lengths)]
     if taken.dtype == np.uint8:
-        mixed = _VALUES[taken]
+        mixed = BYTE_VALUES[taken]
     else:
-        mixed = _VALUES[taken & 255] + _VALUES[(taken >> 8) & 255] * np.uint64(3) + _VALUES[taken >> 16] * np.uint64(5)
+        mixed = BYTE_VALUES[taken & 255] + BYTE_VALUES[(taken >> 8) & 255] * np.uint64(3) + BYTE_VALUES[taken >> 16] * np.uint64(5)
     out[some] = scramble(np.add.reduceat(mixed * powers(int(lengths.max()))[within], first)
                          + lengths.astype(np.uint64))
     return out

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, html_text, jaccard_join, personal_data, quality, secret_scan, token_counts, token_files
+from crease.llm import bpe, html_text, jaccard_join, personal_data, quality, repeated_bytes, secret_scan, token_counts, token_files
 from crease.session import checkpoint_dir
 
 TRAINING_LIMIT = 2048
@@ -94,3 +94,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_copies(documents(spark, folder), scratch(spark, "near-copies")).drop("set_id")
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without long strings that occur again."""
+    return repeated_bytes.remove_repeats(documents(spark, folder), scratch(spark, "repeats")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
