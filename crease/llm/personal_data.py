@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm import crf
@@ -244,3 +244,23 @@ def find_personal_data(df: DataFrame, text: str = "text", into: str = "personal_
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=[*batch.schema.names, into])
 
     return df.mapInArrow(run, df.withColumn(into, F.lit(None).cast(FOUND)).schema)
+
+
+def mask(df: DataFrame, text: str = "text") -> DataFrame:
+    """Replace all personal data in a text column by its kind in brackets.
+
+    Of overlapping spans the first is replaced and the others are cut.  Null stays
+    null.  Other columns and the number of rows stay as they are.
+    """
+    spans = F.array_sort("__found", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
+
+    def put(done: Column, span: Column) -> Column:
+        new = F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, span["start"] - done["at"]),
+                       F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= done["at"], new).otherwise(done["text"]).alias("text"))
+
+    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), put,
+                         lambda done: F.concat(done["text"], F.substring(F.col(text), done["at"] + 1, F.length(text))))
+    found = find_personal_data(df, text, "__found")
+    return found.withColumn(text, F.when(F.size("__found") > 0, masked).otherwise(F.col(text))).drop("__found")

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, html_text, jaccard_join, personal_data, quality, repeated_bytes, secret_scan, token_counts, token_files
+from crease.llm import bpe, decontaminate, html_text, jaccard_join, personal_data, quality, repeated_bytes, secret_scan, token_counts, token_files
 from crease.session import checkpoint_dir
 
 TRAINING_LIMIT = 2048
@@ -100,3 +100,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without long strings that occur again."""
     return repeated_bytes.remove_repeats(documents(spark, folder), scratch(spark, "repeats")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage, with the passage's id."""
+    return decontaminate.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), scratch(spark, "leaks"))
