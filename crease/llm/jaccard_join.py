@@ -29,6 +29,7 @@ PERCENT = 90
 # The order needs to know frequent shingles only.  A table of this many is enough:
 # with fewer, more pairs are compared, and the result is the same.
 FREQUENT = 1 << 17
+OFTEN = 6
 MEMBERS_PER_TASK_GROUP = 512
 
 
@@ -64,12 +65,17 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     """Shingles that come up again and again, sorted, and about how often."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rough counts by bucket pick the shingles that are worth a count of their own.
+        buckets = np.zeros(1 << 22, np.uint16)
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for chunk in flat.chunks(batch.column(0)):
                 found, n = np.unique(shingles(chunk, size)[0], return_counts=True)
-                keys, at = np.unique(np.concatenate((keys, found[n > 1])), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, n[n > 1])), len(keys)).astype(np.int64)
+                at = (found >> np.uint64(42)).astype(np.int64)
+                buckets[at] = np.minimum(buckets[at] + n, 60_000)
+                often = buckets[at] >= OFTEN
+                keys, at = np.unique(np.concatenate((keys, found[often])), return_inverse=True)
+                counts = np.bincount(at, np.concatenate((counts, n[often])), len(keys)).astype(np.int64)
                 if len(keys) > 4 * FREQUENT:
                     keep = np.sort(np.argsort(-counts, kind="stable")[:FREQUENT])
                     keys, counts = keys[keep], counts[keep]
@@ -77,7 +83,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
         yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"])
 
     top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .where("n > 7").orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
+           .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
     keys = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     return keys[order], top["n"].to_numpy(np.int64)[order]
@@ -200,12 +206,14 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     # ``place`` counts the rarer shingles of the set; the test below loses no link,
     # since it holds at the first shingle that two linked sets share.
     entries = sets.select("set_id", "n_shingles", F.posexplode("first").alias("place", "shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    entries.join(shared, "shingle").write.parquet(f"{folder}/entries")
+    # Short keys find the shared shingles; the few that meet by chance do no harm.
+    entries = entries.withColumn("short", F.pmod("shingle", F.lit(2**31 - 1)).cast("int"))
+    shared = entries.groupBy("short").agg(F.count("*").alias("n")).where("n > 1").select("short")
+    entries.join(shared, "short").drop("short").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     candidates = entries.select("set_id").distinct()
     sources = sets.join(candidates, "set_id", "left_semi").select("text_id", "set_id")
-    docs.select("text_id", "text").join(sources, "text_id").dropDuplicates(["set_id"]).select("set_id", "text").write.parquet(f"{folder}/texts")
+    docs.select("text_id", "text").join(sources, "text_id").dropDuplicates(["text_id"]).select("set_id", "text").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     def may_link(n1: str, p1: str, n2: str, p2: str) -> str:
