@@ -221,14 +221,16 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
                 f" and 100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2})")
 
     # Sets are compared with the least changed one of about their size; two ways to
-    # cut sizes into ranges keep neighbours together.
+    # cut sizes into ranges keep neighbours together.  Each set goes to the one with
+    # which it shares the most of its first shingles.
     scale = F.log("n_shingles") / float(np.log(100 / percent))
     ranged = entries.withColumn("range", F.explode(F.array(F.floor(scale).cast("long") * 2, F.floor(scale + 0.5).cast("long") * 2 + 1)))
     leaders = ranged.groupBy("shingle", "range").agg(
         F.min(F.struct("place", "n_shingles", "set_id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     first_pairs = (ranged.join(leaders.drop("n"), ["shingle", "range"]).where("set_id != leader.set_id")
                    .where(may_link("n_shingles", "place", "leader.n_shingles", "leader.place"))
-                   .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+                   .groupBy(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("n"))
+                   .groupBy("b").agg(F.max(F.struct("n", "a"))["a"].alias("a")).select("a", "b"))
     verified(first_pairs, texts, size, percent).write.parquet(f"{folder}/links/step=1")
     links = spark.read.parquet(f"{folder}/links/step=1")
     grouped = components(links, f"{folder}/groups-1")
