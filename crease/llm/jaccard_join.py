@@ -153,6 +153,20 @@ def reaching(query: np.ndarray, members: np.ndarray, sizes: np.ndarray, percent:
     return out
 
 
+def promising(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can link, judged by their sets' first shingles.
+
+    Of two such lists, one ends first in the common order.  All of its shingles that
+    the other set has are then in the other list too, so those missing there are
+    missing from the other set, and a linked set misses few.
+    """
+    x, y = (firsts.select(F.col("set_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab")
+    least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    common = F.size(F.array_intersect("first_a", "first_b"))
+    return (pairs.join(y, "b").join(x, "a").withColumn("least", least).withColumn("common", common)
+            .where("size(first_a) - common <= n_a - least or size(first_b) - common <= n_b - least").select("a", "b"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets link."""
     # Every group of candidates for one set, cut into parts of bounded size, holds
@@ -213,25 +227,28 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     entries = spark.read.parquet(f"{folder}/entries")
     candidates = entries.select("set_id").distinct()
     sources = sets.join(candidates, "set_id", "left_semi").select("text_id", "set_id")
-    docs.select("text_id", "text").join(sources, "text_id").dropDuplicates(["text_id"]).select("set_id", "text").write.parquet(f"{folder}/texts")
+    (docs.select("text_id", "text").join(sources, "text_id").dropDuplicates(["text_id"]).select("set_id", "text")
+     .write.option("compression", "zstd").parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
+    (sets.join(candidates, "set_id", "left_semi")
+     .select("set_id", "n_shingles", F.transform("first", lambda x: F.pmod(x, F.lit(2**31 - 1)).cast("int")).alias("first"))
+     .write.parquet(f"{folder}/firsts"))
+    firsts = spark.read.parquet(f"{folder}/firsts")
 
     def may_link(n1: str, p1: str, n2: str, p2: str) -> str:
         return (f"100 * least({n1} - {p1}, {n2} - {p2}) >= {percent} * (least({n1} - {p1}, {n2} - {p2}) + {p1} + {p2})"
                 f" and 100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2})")
 
     # Sets are compared with the least changed one of about their size; two ways to
-    # cut sizes into ranges keep neighbours together.  Each set goes to the one with
-    # which it shares the most of its first shingles.
+    # cut sizes into ranges keep neighbours together.
     scale = F.log("n_shingles") / float(np.log(100 / percent))
     ranged = entries.withColumn("range", F.explode(F.array(F.floor(scale).cast("long") * 2, F.floor(scale + 0.5).cast("long") * 2 + 1)))
     leaders = ranged.groupBy("shingle", "range").agg(
         F.min(F.struct("place", "n_shingles", "set_id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     first_pairs = (ranged.join(leaders.drop("n"), ["shingle", "range"]).where("set_id != leader.set_id")
                    .where(may_link("n_shingles", "place", "leader.n_shingles", "leader.place"))
-                   .groupBy(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("n"))
-                   .groupBy("b").agg(F.max(F.struct("n", "a"))["a"].alias("a")).select("a", "b"))
-    verified(first_pairs, texts, size, percent).write.parquet(f"{folder}/links/step=1")
+                   .select(F.col("leader.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+    verified(promising(first_pairs, firsts, percent), texts, size, percent).write.parquet(f"{folder}/links/step=1")
     links = spark.read.parquet(f"{folder}/links/step=1")
     grouped = components(links, f"{folder}/groups-1")
 
@@ -244,7 +261,7 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     rest = (left.join(right, F.expr("x.shingle = y.shingle and x.set_id < y.set_id and x.group != y.group and "
                                     + may_link("x.n_shingles", "x.place", "y.n_shingles", "y.place")))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    verified(rest, texts, size, percent).write.parquet(f"{folder}/links/step=2")
+    verified(promising(rest, firsts, percent), texts, size, percent).write.parquet(f"{folder}/links/step=2")
     grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"), f"{folder}/groups-2")
 
     smallest = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("least"))
