@@ -60,6 +60,20 @@ def matches_per_season(matches: DataFrame) -> DataFrame:
             .orderBy(F.col("season").asc_nulls_last()))
 
 
+def result_margins(matches: DataFrame) -> DataFrame:
+    """Spread of winning margins, in runs and in wickets, per season and venue.
+
+    A match with both kinds of margin counts for each; one with neither, such as a
+    tie, for none.
+    """
+    margins = F.array(*(F.struct(F.lit(kind).alias("margin_type"), F.col(f"win_by_{kind}").alias("margin"))
+                        for kind in ("runs", "wickets")))
+    return (matches.filter(_is_decided()).select("season", "venue", F.inline(margins))
+            .filter(F.col("margin").isNotNull()).groupBy("season", "venue", "margin_type")
+            .agg(_count().alias("matches"), F.min("margin").alias("min_margin"), F.median("margin").alias("median_margin"),
+                 F.max("margin").alias("max_margin"), ratio_half_up(F.sum("margin"), _count()).alias("avg_margin")))
+
+
 def _toss_outcome() -> Column:
     won = F.coalesce(F.col("toss_winner") == F.col("winner"), F.lit(False))
     return F.when(won, WON_TOSS_WON).otherwise(WON_TOSS_LOST)

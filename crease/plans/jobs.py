@@ -75,6 +75,10 @@ def matches_per_season(spark: SparkSession, folder: str) -> DataFrame:
     return A.matches_per_season(Chain(spark, folder).matches)
 
 
+def result_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return A.result_margins(Chain(spark, folder).matches)
+
+
 def toss_impact(spark: SparkSession, folder: str) -> DataFrame:
     return A.toss_impact(Chain(spark, folder).matches)
 

@@ -104,3 +104,19 @@ def test_season_summary_keeps_seasons_from_either_table(spark):
     got = sorted(map(tuple, A.season_summary(m, balls).collect()))
     assert got == [("only balls", 0, 0, None, 0, 1, None), ("only sheets", 1, 0, None, 0, 0, None),
                    ("s", 1, 1, 7, 1, 1, 7.0)]
+
+
+def test_result_margins_take_the_middle_and_skip_ties(spark):
+    m = spark.createDataFrame([("s", "v", "A", 10, None), ("s", "v", "B", 3, None), ("s", "v", "A", 3, 2), ("s", "v", "A", 7, None),
+                               ("s", "v", "Tie", None, None), ("s", "v", "No Result", 99, 9), ("s", None, "A", None, 5)],
+                              "season string, venue string, winner string, win_by_runs int, win_by_wickets int")
+    got = {tuple(r)[1:3]: tuple(r)[3:] for r in A.result_margins(m).collect()}
+    assert got == {("v", "runs"): (4, 3, 5.0, 10, 5.75), ("v", "wickets"): (1, 2, 2.0, 2, 2.0), (None, "wickets"): (1, 5, 5.0, 5, 5.0)}
+
+
+def test_plain_counts_and_leaders_have_the_expected_values(spark):
+    m = _matches(spark, [(1, "2019", "v", "A", "B", "A", "bat", "A", "p"), (2, "2019", "v", "A", "B", "B", "bat", "A", "q"),
+                         (3, "2020", "v", "A", "B", "A", "bat", "B", "p"), (4, None, "v", "A", "B", "A", "bat", "No Result", None)])
+    assert [tuple(r) for r in A.matches_per_season(m).collect()] == [("2019", 2), ("2020", 1), (None, 1)]
+    assert [tuple(r) for r in A.team_wins(m).collect()] == [("A", 2), ("B", 1)]
+    assert sorted(map(tuple, A.team_wins_by_season(m).collect())) == [("2019", "A", 2), ("2020", "B", 1)]
