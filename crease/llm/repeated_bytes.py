@@ -119,9 +119,10 @@ def remove_repeats(docs: DataFrame, folder: str, key: str = "doc_id", text: str
 
     groups = found.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
     shared = groups.where("n > 1").select("fingerprint", (F.col("low") != F.col("high")).alias("differ"))
-    (found.join(shared, "fingerprint").groupBy("fingerprint", "content", "differ")
-     .agg(F.count("*").alias("n"), F.min(F.struct("text_id", "start", "windows")).alias("one"))
-     .write.parquet(f"{folder}/distinct"))
+    # Equal fragments become one row before the join, so a common one stays small.
+    counted = found.groupBy("fingerprint", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_id", "start", "windows")).alias("one"))
+    counted.join(shared, "fingerprint").write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
     copies = distinct.where("n > 1").select("fingerprint", "content")
     spans = (found.join(copies, ["fingerprint", "content"])
