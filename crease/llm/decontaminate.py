@@ -65,6 +65,25 @@ def _blocks(counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.cumsum(counts) - counts, blocks) + width * step, blocks
 
 
+def _block_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``matrix[rows]`` over blocks of ``BLOCK_WORDS`` rows, where runs of
+    ``counts`` rows are cut into blocks of their own; and the blocks of each run."""
+    first, blocks = _blocks(counts, BLOCK_WORDS)
+    last = np.repeat(np.cumsum(counts), blocks) - 1
+    none = len(matrix)
+    matrix = np.concatenate((matrix, np.zeros((1, matrix.shape[1]), matrix.dtype)))
+    out = matrix[rows[first]]
+    for k in range(1, BLOCK_WORDS):
+        out += matrix[np.where(first + k <= last, rows[np.minimum(first + k, last)], none)]
+    return out, blocks
+
+
+def _run_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum of ``matrix[rows]`` over each run of ``counts`` rows, none of them empty."""
+    sums, blocks = _block_sums(matrix, rows, counts)
+    return np.add.reduceat(sums, np.cumsum(blocks) - blocks)
+
+
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the parts of each slice of a large matrix, one part at a time."""
     total: dict[int, np.ndarray] = {}
@@ -102,7 +121,8 @@ def term_vectors(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         out = np.zeros(TERMS + 1)
         for terms, first in passages(batches):
             passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(terms))))
-            out[:TERMS] += np.bincount(np.unique(passage * TERMS + terms) % TERMS, minlength=TERMS)
+            pairs = np.sort(passage * TERMS + terms)
+            out[:TERMS] += np.bincount(pairs[np.append(True, pairs[1:] != pairs[:-1])] % TERMS, minlength=TERMS)
             out[TERMS] += len(first)
         return out
 
@@ -115,11 +135,12 @@ def term_vectors(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for terms, first in passages(batches):
             # Passages count alike, however heavy their words are.
             length = np.maximum(np.add.reduceat(weights[terms] ** 2, first), 1e-9)
-            rows = np.add.reduceat(weighted[terms], first) / length[:, None]
-            passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(terms))))
+            sizes = np.diff(np.append(first, len(terms)))
+            rows = _run_sums(weighted, terms, sizes) / length[:, None].astype(np.float32)
+            passage = np.repeat(np.arange(len(first)), sizes)
             order = np.argsort(terms, kind="stable")
             edges = np.flatnonzero(np.append(True, terms[order][1:] != terms[order][:-1]))
-            out[terms[order][edges]] += np.add.reduceat(rows[passage[order]], edges)
+            out[terms[order][edges]] += _run_sums(rows, passage[order], np.diff(np.append(edges, len(terms))))
         return (out * weights[:, None]).ravel()
 
     # With Y = A'A S for random S, A'A is about Y (S'Y)^-1 Y'; its eigenvectors are
@@ -147,6 +168,60 @@ def in_order(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _matches(batches: Iterator[pa.RecordBatch], weighted: np.ndarray, items: list[tuple[object, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, item, overlap) of the texts of ``batches`` that hold an item."""
+    by_width: dict[int, list[int]] = {}
+    for k, (_, terms) in enumerate(items):
+        by_width.setdefault(-(-len(terms) // BLOCK_WORDS), []).append(k)
+    aims = {w: np.stack([weighted[items[k][1] >> 2].sum(0) for k in ks]) for w, ks in by_width.items()}
+    aims = {w: a / np.maximum(np.linalg.norm(a, axis=1, keepdims=True), 1e-9) for w, a in aims.items()}
+    holds = np.zeros((FOLDED, len(items)), np.uint8)
+    for k, (_, terms) in enumerate(items):
+        holds[terms % FOLDED, k] = 1
+    need = np.array([MIN_ORDERED * len(terms) for _, terms in items])
+    for batch in batches:
+        found: dict[tuple[int, int], float] = {}
+        for chunk in flat.chunks(batch.column(1), 1 << 18):
+            if not len(chunk.data):
+                continue
+            terms, counts = chunk.data.view(np.uint16), np.diff(chunk.offsets) // 2
+            first = _blocks(counts, BLOCK_WORDS)[0]
+            part, blocks = _block_sums(weighted, terms >> 2, counts)
+            owner = np.repeat(np.arange(len(chunk)), blocks)
+            text_end, last_block = np.cumsum(counts), np.cumsum(blocks)
+            # Words shared with each item up to each block; differences stay small.
+            seen = np.zeros((len(part) + 1, len(items)), np.uint16)
+            np.cumsum(_block_sums(holds, terms % FOLDED, counts)[0], axis=0, dtype=np.uint16, out=seen[1:])
+            passage, wide = part.copy(), 1
+            for width, ks in sorted(by_width.items()):
+                # Passages of one text only: at its end they are shorter.
+                for wide in range(wide, min(width, len(part))):
+                    passage[:-wide] += part[wide:] * (owner[wide:] == owner[:-wide])[:, None]
+                wide = width
+                length = np.sqrt(np.einsum("ij,ij->i", passage, passage))
+                block, k = np.nonzero(passage @ aims[width].T >= MIN_COSINE * np.maximum(length, 1e-9)[:, None])
+                k = np.array(ks)[k]
+                # A block more on both sides, as far as the text goes.
+                text_of = owner[block]
+                low = np.maximum(block - 1, (last_block - blocks)[text_of])
+                high = np.minimum(block + width + 1, last_block[text_of])
+                # Only what shares enough words with the item can have them in order.
+                likely = seen[high, k] - seen[low, k] >= need[k]
+                text_of, k, low = text_of[likely], k[likely], first[low[likely]]
+                high = np.minimum(first[block[likely]] + (width + 1) * BLOCK_WORDS, text_end[text_of])
+                for text_of, k, a, b in zip(text_of.tolist(), k.tolist(), low.tolist(), high.tolist()):
+                    wanted, words = items[k][1].tolist(), terms[a:b].tolist()
+                    n = in_order(wanted, words)
+                    answer = wanted[-max(len(wanted) // 4, 1):]
+                    if n >= MIN_ORDERED * len(wanted) and in_order(answer, words) >= MIN_ANSWER * len(answer):
+                        pair = (chunk.first + text_of, k)
+                        found[pair] = max(found.get(pair, 0), n / len(wanted))
+        rows = pa.array([r for r, _ in found], pa.int64())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(rows), pa.array([k for _, k in found], pa.int32()), pa.array([*found.values()], pa.float64())],
+            names=["key", "item", "overlap"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, key: str = "doc_id", text: str = "text",
                item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of a text and a benchmark item whose passage it holds.
@@ -181,50 +256,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, folder: str, key: str = "d
     shared = spark.sparkContext.broadcast((vectors * weights[:, None], items))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weighted, items = shared.value
-        by_width: dict[int, list[int]] = {}
-        for k, (_, terms) in enumerate(items):
-            by_width.setdefault(-(-len(terms) // BLOCK_WORDS), []).append(k)
-        aims = {w: np.stack([weighted[items[k][1] >> 2].sum(0) for k in ks]) for w, ks in by_width.items()}
-        aims = {w: a / np.maximum(np.linalg.norm(a, axis=1, keepdims=True), 1e-9) for w, a in aims.items()}
-        holds = np.zeros((len(items), FOLDED), bool)
-        for k, (_, terms) in enumerate(items):
-            holds[k, terms % FOLDED] = True
-        need = np.array([MIN_ORDERED * len(terms) for _, terms in items])
-        for batch in batches:
-            found: dict[tuple[int, int], float] = {}
-            for chunk in flat.chunks(batch.column(1), 1 << 18):
-                if not len(chunk.data):
-                    continue
-                terms, counts = chunk.data.view(np.uint16), np.diff(chunk.offsets) // 2
-                first, blocks = _blocks(counts, BLOCK_WORDS)
-                total = np.concatenate((np.zeros((1, weighted.shape[1])), np.cumsum(np.add.reduceat(weighted[terms >> 2], first), 0, np.float64)))
-                owner = np.repeat(np.arange(len(chunk)), blocks)
-                text_end, block_end = np.cumsum(counts), np.cumsum(blocks)
-                for width, ks in by_width.items():
-                    end = np.minimum(np.arange(len(first)) + width, block_end[owner])
-                    passage = (total[end] - total[:-1]).astype(np.float32)
-                    passage /= np.maximum(np.linalg.norm(passage, axis=1, keepdims=True), 1e-9)
-                    block, k = np.nonzero(passage @ aims[width].T >= MIN_COSINE)
-                    k = np.array(ks)[k]
-                    # A block more on both sides, as far as the text goes.
-                    low = np.maximum(first[block] - BLOCK_WORDS, (text_end - counts)[owner[block]])
-                    high = np.minimum(first[block] + (width + 1) * BLOCK_WORDS, text_end[owner[block]])
-                    # Only what shares enough words with the item can have them in order.
-                    shared_words = np.add.reduceat(holds[np.repeat(k, high - low), terms[flat.ragged(low, high - low)] % FOLDED].astype(np.int64),
-                                                   np.cumsum(high - low) - (high - low)) if len(k) else np.zeros(0)
-                    likely = shared_words >= need[k]
-                    for text_of, k, a, b in zip(owner[block][likely].tolist(), k[likely].tolist(), low[likely].tolist(), high[likely].tolist()):
-                        wanted, words = items[k][1].tolist(), terms[a:b].tolist()
-                        n = in_order(wanted, words)
-                        answer = wanted[-max(len(wanted) // 4, 1):]
-                        if n >= MIN_ORDERED * len(wanted) and in_order(answer, words) >= MIN_ANSWER * len(answer):
-                            pair = (chunk.first + text_of, k)
-                            found[pair] = max(found.get(pair, 0), n / len(wanted))
-            rows = pa.array([r for r, _ in found], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), pa.array([k for _, k in found], pa.int32()), pa.array([*found.values()], pa.float64())],
-                names=["key", "item", "overlap"])
+        return _matches(batches, *shared.value)
 
     pairs = table.mapInArrow(search, f"key {key_type}, item int, overlap double")
     names = spark.createDataFrame([(k, i) for k, (i, _) in enumerate(items)],
