@@ -26,6 +26,7 @@ LETTER, NUMBER, OTHER, SPACE = range(4)
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 CACHED_WORDS = 400_000
 LONG_WORD = 400
+RECENT_BITS = 20
 _NONE = np.int64(2**62)
 
 
@@ -110,6 +111,9 @@ class Codec:
         self.slots: dict[int, int] = {}
         self.starts, self.lengths = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.ids, self.used = np.zeros(4096, np.int32), 0
+        # The last word seen for each value of a hash's first bits, and its slot.
+        self.recent = np.zeros(1 << RECENT_BITS, np.uint64)
+        self.recent_slots = np.zeros(1 << RECENT_BITS, np.int64)
         if self.special:
             codes = [np.frombuffer(s.encode("utf-32-le"), np.uint32) for s in self.special]
             ends = np.cumsum([len(c) for c in codes])
@@ -209,17 +213,26 @@ class Codec:
         if len(self.slots) > CACHED_WORDS:
             self._forget()
         codes, starts, ends, texts = self.pre_tokens(chunk)
-        hashes, where, inverse = np.unique(flat.span_hashes(codes, starts, ends), return_index=True, return_inverse=True)
-        keys = hashes.tolist()
-        new = np.array([k for k, h in enumerate(keys) if h not in self.slots], np.int64)
-        if len(new):
-            at = where[new]
-            words = codes[flat.ragged(starts[at], ends[at] - starts[at])].tobytes().decode("utf-32-le")
-            size = np.array([1, 2, 3, 4])[np.searchsorted([0x80, 0x800, 0x10000], codes, "right")]
-            total = np.concatenate(([0], np.cumsum(size)))
-            self._keep(hashes[new], *self.merge(np.frombuffer(words.encode(), np.uint8), total[ends[at]] - total[starts[at]]))
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))
-        return slots[inverse], texts
+        hashes = flat.span_hashes(codes, starts, ends)
+        place = (hashes >> np.uint64(64 - RECENT_BITS)).astype(np.int64)
+        slots = self.recent_slots[place]
+        missed = np.flatnonzero(self.recent[place] != hashes)
+        if len(missed):
+            fresh, where, inverse = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            keys = fresh.tolist()
+            new = np.array([k for k, h in enumerate(keys) if h not in self.slots], np.int64)
+            if len(new):
+                at = missed[where[new]]
+                words = codes[flat.ragged(starts[at], ends[at] - starts[at])]
+                size = np.array([1, 2, 3, 4])[np.searchsorted([0x80, 0x800, 0x10000], words, "right")]
+                total = np.concatenate(([0], np.cumsum(size)))[np.concatenate(([0], np.cumsum(ends[at] - starts[at])))]
+                self._keep(fresh[new], *self.merge(np.frombuffer(words.tobytes().decode("utf-32-le").encode(), np.uint8), np.diff(total)))
+            found = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))
+            slots[missed] = found[inverse]
+            # Of words with the same place the last one stays, with its own slot.
+            self.recent[place[missed]] = hashes[missed]
+            self.recent_slots[place[missed]] = slots[missed]
+        return slots, texts
 
     def merge(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode words given as bytes laid end to end: all ids, and ids per word."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,26 +98,25 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
+@lru_cache(maxsize=1)
+def code_values() -> np.ndarray:
+    """A 64-bit value for every code point."""
+    codes = np.arange(0x110000)
+    return BYTE_VALUES[codes & 255] + BYTE_VALUES[codes >> 8 & 255] * np.uint64(3) + BYTE_VALUES[codes >> 16] * np.uint64(5)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes (or code points below 2**21); equal
-    content gives equal hashes.  Spans must not overlap and must be in order."""
+    """A 64-bit hash of each span of bytes (or code points); equal content gives
+    equal hashes, and an empty span has hash 0.
+
+    A span's hash is the difference of two running sums, moved to the front.
+    """
+    mixed = (BYTE_VALUES if values.dtype == np.uint8 else code_values())[values]
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(mixed * powers(len(values)), out=total[1:])
     lengths = ends - starts
-    out = np.zeros(len(starts), np.uint64)
-    some = np.flatnonzero(lengths > 0)
-    if not len(some):
-        return out
-    lengths = lengths[some]
-    total = int(lengths.sum())
-    first = np.cumsum(lengths) - lengths
-    within = np.arange(total) - np.repeat(first, lengths)
-    taken = values[within + np.repeat(starts[some], lengths)]
-    if taken.dtype == np.uint8:
-        mixed = BYTE_VALUES[taken]
-    else:
-        mixed = BYTE_VALUES[taken & 255] + BYTE_VALUES[(taken >> 8) & 255] * np.uint64(3) + BYTE_VALUES[taken >> 16] * np.uint64(5)
-    out[some] = scramble(np.add.reduceat(mixed * powers(int(lengths.max()))[within], first)
-                         + lengths.astype(np.uint64))
-    return out
+    hashes = scramble((total[ends] - total[starts]) * inverse_powers(len(total))[starts] + lengths.astype(np.uint64))
+    return np.where(lengths > 0, hashes, np.uint64(0))
 
 
 def scramble(h: np.ndarray) -> np.ndarray:
