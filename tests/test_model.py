@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.operators import features
-from crease.operators.model import head_to_head
+from crease.operators.model import FOREST, head_to_head
+
+
+def test_no_node_of_fewer_than_five_rows_is_split():
+    assert 2 * FOREST["minInstancesPerNode"] >= 5
 
 
 def test_split_quotas_use_largest_remainders():
