@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from crease.llm import bpe, decontaminate, jaccard_join, personal_data, quality
 from crease.llm.queries import scratch, vocabulary
 
+# Documents are near copies if their runs of five words have a similarity of 80 %.
+NEAR_COPY_WORDS = 5
+NEAR_COPY_PERCENT = 80
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves."""
@@ -24,7 +28,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows repeated with the same id and text count once.  Rows without an id stay.
     """
-    groups = jaccard_join.near_copies(docs, scratch(spark, "near-copies"))
+    groups = jaccard_join.near_copies(docs, scratch(spark, "near-copies"), size=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").withColumn("__text", F.xxhash64("text"))
     return named.dropDuplicates(["doc_id", "__text"]).select(docs.columns).union(docs.where("doc_id is null"))
