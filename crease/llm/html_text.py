@@ -23,11 +23,15 @@ DROPPED_NAMES = frozenset("ad ads advert advertisement banner sponsored promo na
 MAIN = frozenset(("article", "main"))
 # Text elements of an article may recur (quotes, copies of an article), so they are never taken for a template.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+# Parts of lists and tables recur by chance ("Salt", "Yes"); only a whole list or table can be a template.
+PARTS = frozenset("li dt dd caption thead tbody tfoot tr td th".split())
 # A start tag on the left ends an open element on the right, up to the given container.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr"}), "th": ({"td", "th"}, {"tr"}),
           "option": ({"option"}, {"select"})}
+# A template is on so many pages of its host, and on this share of them.
 MIN_PAGES = 10
+MIN_SHARE = 0.25
 
 
 class _Page(HTMLParser):
@@ -100,7 +104,8 @@ class _Page(HTMLParser):
             self.main.append(span)
         if dropped:
             self.dropped.append(span)
-        elif tag not in INLINE and tag not in ("html", "body") and not holds_main and not (self.in_main and tag in PROSE):
+        elif (tag not in INLINE and tag not in PARTS and tag not in ("html", "body") and not holds_main
+              and not (self.in_main and tag in PROSE)):
             self.subtrees.append((digest, *span))
         if tag not in INLINE:
             self.pieces.append(None)
@@ -127,16 +132,17 @@ def host(url: Column) -> Column:
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str = "text",
-              min_pages: int = MIN_PAGES) -> DataFrame:
+              min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """Add the main text of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and
     scripts are left out, and so is every element subtree that recurs, with the
-    same content, on ``min_pages`` or more different pages of its host.  What a
-    page marks as article or main text is never a template as a whole, nor are
-    its paragraphs.  Character references are decoded, white space inside a block
-    becomes one space, and blocks are joined by an empty line.  Null or empty
-    pages, and pages without text, give "".  Pages without a host share one.
+    same content, on ``min_pages`` or more different pages of its host and on
+    ``min_share`` of them.  What a page marks as article or main text is never a
+    template as a whole, nor are its paragraphs.  Items of lists and cells of tables
+    are none by themselves on any page.  Character references are decoded, white
+    space inside a block becomes one space, and blocks are joined by an empty line.
+    Null or empty pages, and pages without text, give "".  Pages without a host share one.
     Repeated rows each get their text; ``into`` must not name a column.
     """
     if into in pages.columns:
@@ -153,7 +159,9 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", into: str
                 names=["site", "page", "subtree"])
 
     found = keyed.select(site, page, html).mapInArrow(subtrees, "site string, page long, subtree long").distinct()
-    templates = found.groupBy("site", "subtree").count().where(F.col("count") >= min_pages).drop("count")
+    sizes = keyed.select(F.col(site).alias("site"), page).distinct().groupBy("site").agg(F.count("*").alias("pages"))
+    templates = (found.groupBy("site", "subtree").count().where(F.col("count") >= min_pages).join(sizes, "site")
+                 .where(F.col("count") >= min_share * F.col("pages")).select("site", "subtree"))
     of_page = (found.join(templates, ["site", "subtree"]).groupBy("page")
                .agg(F.collect_list("subtree").alias("__templates")).withColumnRenamed("page", page))
 
