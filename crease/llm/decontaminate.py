@@ -2,7 +2,8 @@
 
 Texts become rows of hashed terms.  A randomised singular value decomposition of
 all passages (TF-IDF weights) gives every term a short vector; passages whose
-vectors point the way of a benchmark item's are candidates.  A candidate counts if
+vectors point the way of a benchmark item's are candidates, and so are those that
+hold a run of its words unchanged, whatever stands around it.  A candidate counts if
 most of the item's words stand in the text in the same order, its end included.
 """
 
@@ -23,6 +24,8 @@ TERMS = 1 << 14
 RANK = 64
 PASSAGE_WORDS = 48
 BLOCK_WORDS = 8
+# Passages start at every block, but for items of up to this many words at every word.
+SHORT_WORDS = 8
 MIN_COSINE = 0.6
 FOLDED = 1 << 13
 MIN_ORDERED = 0.75
@@ -168,48 +171,99 @@ def in_order(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _runs(terms: np.ndarray) -> np.ndarray:
+    """Hashes of all runs of ``BLOCK_WORDS`` terms."""
+    n = max(len(terms) - BLOCK_WORDS + 1, 0)
+    out = np.zeros(n, np.uint64)
+    for k in range(BLOCK_WORDS):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + terms[k:k + n]
+    return flat.scramble(out)
+
+
+def _passages(weighted: np.ndarray, terms: np.ndarray, counts: np.ndarray, part: np.ndarray, blocks: np.ndarray,
+              by_length: dict[int, list[int]]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """First words of passages, sums of their words' vectors, and the items of about their length.
+
+    ``part`` has the sums of each block.  Passages lie in one text only: at its end they are shorter.
+    """
+    short = [k for n, ks in by_length.items() if n <= SHORT_WORDS for k in ks]
+    if short:
+        start, owner = np.arange(len(terms)), np.repeat(np.arange(len(counts)), counts)
+        vectors = weighted[terms >> 2]
+        passage = vectors.copy()
+        for n in range(1, SHORT_WORDS + 1):
+            if n > 1:
+                passage[:1 - n] += vectors[n - 1:] * (owner[n - 1:] == owner[:1 - n])[:, None]
+            # The longest passages also find short items with words put in.
+            if ks := short if n == SHORT_WORDS else by_length.get(n):
+                for at in range(0, len(terms), len(part)):
+                    yield start[at:at + len(part)], passage[at:at + len(part)], ks
+    by_width: dict[int, list[int]] = {}
+    for n, ks in sorted(by_length.items()):
+        if n > SHORT_WORDS:
+            by_width.setdefault(-(-n // BLOCK_WORDS), []).extend(ks)
+    first, owner = _blocks(counts, BLOCK_WORDS)[0], np.repeat(np.arange(len(counts)), blocks)
+    passage, wide = part.copy(), 1
+    for width, ks in sorted(by_width.items()):
+        for wide in range(wide, min(width, len(part))):
+            passage[:-wide] += part[wide:] * (owner[wide:] == owner[:-wide])[:, None]
+        wide = width
+        yield first, passage, ks
+
+
 def _matches(batches: Iterator[pa.RecordBatch], weighted: np.ndarray, items: list[tuple[object, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Rows (key, item, overlap) of the texts of ``batches`` that hold an item."""
-    by_width: dict[int, list[int]] = {}
+    by_length: dict[int, list[int]] = {}
     for k, (_, terms) in enumerate(items):
-        by_width.setdefault(-(-len(terms) // BLOCK_WORDS), []).append(k)
-    aims = {w: np.stack([weighted[items[k][1] >> 2].sum(0) for k in ks]) for w, ks in by_width.items()}
-    aims = {w: a / np.maximum(np.linalg.norm(a, axis=1, keepdims=True), 1e-9) for w, a in aims.items()}
+        by_length.setdefault(len(terms), []).append(k)
+    widths = np.array([-(-len(terms) // BLOCK_WORDS) for _, terms in items], np.int64)
+    aims = np.array([weighted[terms >> 2].sum(0) for _, terms in items], np.float32).reshape(len(items), weighted.shape[1])
+    aims /= np.maximum(np.linalg.norm(aims, axis=1, keepdims=True), 1e-9)
     holds = np.zeros((FOLDED, len(items)), np.uint8)
     for k, (_, terms) in enumerate(items):
         holds[terms % FOLDED, k] = 1
     need = np.array([MIN_ORDERED * len(terms) for _, terms in items])
+    known = [(run, k, at) for k, (_, terms) in enumerate(items) if len(terms) > SHORT_WORDS for at, run in enumerate(_runs(terms).tolist())]
+    runs = np.array([run for run, _, _ in sorted(known)], np.uint64)
+    run_item, run_at = np.array([(k, at) for _, k, at in sorted(known)], np.int64).reshape(-1, 2).T
+    usual = np.zeros(1 << 16, bool)
+    usual[runs >> np.uint64(48)] = True
     for batch in batches:
         found: dict[tuple[int, int], float] = {}
         for chunk in flat.chunks(batch.column(1), 1 << 18):
             if not len(chunk.data):
                 continue
             terms, counts = chunk.data.view(np.uint16), np.diff(chunk.offsets) // 2
-            first = _blocks(counts, BLOCK_WORDS)[0]
             part, blocks = _block_sums(weighted, terms >> 2, counts)
-            owner = np.repeat(np.arange(len(chunk)), blocks)
             text_end, last_block = np.cumsum(counts), np.cumsum(blocks)
+            text_start, first_block = text_end - counts, last_block - blocks
             # Words shared with each item up to each block; differences stay small.
             seen = np.zeros((len(part) + 1, len(items)), np.uint16)
             np.cumsum(_block_sums(holds, terms % FOLDED, counts)[0], axis=0, dtype=np.uint16, out=seen[1:])
-            passage, wide = part.copy(), 1
-            for width, ks in sorted(by_width.items()):
-                # Passages of one text only: at its end they are shorter.
-                for wide in range(wide, min(width, len(part))):
-                    passage[:-wide] += part[wide:] * (owner[wide:] == owner[:-wide])[:, None]
-                wide = width
-                length = np.sqrt(np.einsum("ij,ij->i", passage, passage))
-                block, k = np.nonzero(passage @ aims[width].T >= MIN_COSINE * np.maximum(length, 1e-9)[:, None])
-                k = np.array(ks)[k]
+
+            def candidates() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                for start, passage, ks in _passages(weighted, terms, counts, part, blocks, by_length):
+                    length = np.sqrt(np.einsum("ij,ij->i", passage, passage))
+                    row, k = np.nonzero(passage @ aims[ks].T >= MIN_COSINE * np.maximum(length, 1e-9)[:, None])
+                    yield start[row], np.array(ks)[k]
+                # Heavy words beside a copy can turn a passage away from the item.
+                here = _runs(terms)
+                at = np.flatnonzero(usual[here >> np.uint64(48)])
+                begin = np.searchsorted(runs, here[at])
+                n = np.searchsorted(runs, here[at], "right") - begin
+                which, at = flat.ragged(begin, n), np.repeat(at, n)
+                yield np.maximum(at - run_at[which], text_start[np.searchsorted(text_end, at, "right")]), run_item[which]
+
+            for start, k in candidates():
+                text_of = np.searchsorted(text_end, start, "right")
                 # A block more on both sides, as far as the text goes.
-                text_of = owner[block]
-                low = np.maximum(block - 1, (last_block - blocks)[text_of])
-                high = np.minimum(block + width + 1, last_block[text_of])
+                low = np.maximum(start - BLOCK_WORDS, text_start[text_of])
+                high = np.minimum(start + (widths[k] + 1) * BLOCK_WORDS, text_end[text_of])
                 # Only what shares enough words with the item can have them in order.
-                likely = seen[high, k] - seen[low, k] >= need[k]
-                text_of, k, low = text_of[likely], k[likely], first[low[likely]]
-                high = np.minimum(first[block[likely]] + (width + 1) * BLOCK_WORDS, text_end[text_of])
-                for text_of, k, a, b in zip(text_of.tolist(), k.tolist(), low.tolist(), high.tolist()):
+                from_block = first_block[text_of] + (low - text_start[text_of]) // BLOCK_WORDS
+                to_block = first_block[text_of] - (text_start[text_of] - high) // BLOCK_WORDS
+                likely = seen[to_block, k] - seen[from_block, k] >= need[k]
+                for text_of, k, a, b in zip(*(x[likely].tolist() for x in (text_of, k, low, high))):
                     wanted, words = items[k][1].tolist(), terms[a:b].tolist()
                     n = in_order(wanted, words)
                     answer = wanted[-max(len(wanted) // 4, 1):]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from crease.llm import decontaminate, flat
 
@@ -30,3 +31,11 @@ def test_passages_are_found_in_empty_short_long_and_cut_texts():
     assert _found(texts, [item, "one two"]) == [(2, 1, 1.0), (3, 0, 1.0), (4, 0, 1.0), (6, 0, 0.9)]
     assert _found(texts, []) == []
     assert _found(["one"], [item]) == []
+
+
+@pytest.mark.parametrize("n", [1, 3, 5, 8, 9, 12, 20])
+def test_items_of_any_length_are_found_at_every_word(n):
+    # Made-up words; every text holds its own item, the first one at the first word of a block.
+    items = [" ".join(f"item{k}x{i}" for i in range(n)) for k in range(8)]
+    texts = [" ".join([*(f"before{k}x{i}" for i in range(16 + k)), items[k], *(f"after{k}x{i}" for i in range(20))]) for k in range(8)]
+    assert [f for f in _found(texts, items) if f[0] == f[1]] == [(k, k, 1.0) for k in range(8)]
