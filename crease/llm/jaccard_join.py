@@ -158,13 +158,15 @@ def promising(pairs: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
 
     Of two such lists, one ends first in the common order.  All of its shingles that
     the other set has are then in the other list too, so those missing there are
-    missing from the other set, and a linked set misses few.
+    missing from the other set, and a linked set misses few.  Shingles of one list
+    can have the same short key, so distinct keys are counted on both sides.
     """
     x, y = (firsts.select(F.col("set_id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("first").alias(f"first_{k}")) for k in "ab")
     least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     common = F.size(F.array_intersect("first_a", "first_b"))
-    return (pairs.join(y, "b").join(x, "a").withColumn("least", least).withColumn("common", common)
-            .where("size(first_a) - common <= n_a - least or size(first_b) - common <= n_b - least").select("a", "b"))
+    keys_a, keys_b = (F.size(F.array_distinct(c)) for c in ("first_a", "first_b"))
+    return (pairs.join(y, "b").join(x, "a").withColumn("least", least)
+            .where((keys_a - common <= F.col("n_a") - F.col("least")) | (keys_b - common <= F.col("n_b") - F.col("least"))).select("a", "b"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
