@@ -9,7 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm import bpe, decontaminate, html_text, jaccard_join, personal_data, quality, repeated_bytes, secret_scan, token_counts, token_files
+from crease.llm import (bpe, centroids, decontaminate, html_text, jaccard_join, personal_data, quality, quality_model, ranked_search,
+                        repeated_bytes, secret_scan, token_counts, token_files)
 from crease.session import checkpoint_dir
 
 TRAINING_LIMIT = 2048
@@ -105,3 +106,32 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage's id."""
     return decontaminate.find_leaks(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), scratch(spark, "leaks"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document.  Two thirds of the labelled documents may
+    be learned from; the others are held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "n_chars")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out & F.col("quality").isNotNull()).select("doc_id", "quality")
+    labelled = docs.join(F.broadcast(quality_model.sample_of(labels, "doc_id")), "doc_id")
+    model = quality_model.train_quality_model(with_size_class(labelled), "quality", metadata=["size_class"])
+    return quality_model.score_texts(with_size_class(docs), model, metadata=["size_class"]).select(
+        "doc_id", held_out, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def with_size_class(docs: DataFrame) -> DataFrame:
+    """Add the number of binary digits of the recorded length."""
+    return docs.withColumn("size_class", F.length(F.bin("n_chars")).cast("string"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranked_search.build_index(documents(spark, folder), scratch(spark, "search-index"))
+    return ranked_search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding and how closely the clusters fit."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return centroids.assign_clusters(vectors).drop("embedding")
