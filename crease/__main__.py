@@ -18,18 +18,13 @@ from crease.plans import jobs, loading, modeling
 
 def catalogue() -> dict:
     table = {}
-    for module in (jobs, modeling):
+    for module in (jobs, modeling, loading):
         for name in dir(module):
             fn = getattr(module, name)
             if (inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == module.__name__
                     and list(inspect.signature(fn).parameters) == ["spark", "folder"]):
-                table[name] = fn
+                table[name.removesuffix("_job")] = fn
     table.pop("checked_fixtures", None)
-    table.update({
-        "load_tables": loading.load_tables_job,
-        "export_clean_csv": loading.export_clean_csv_job,
-        "analysis_report": loading.analysis_report_job,
-    })
     return table
 
 

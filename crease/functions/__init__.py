@@ -2,7 +2,6 @@
 
 from crease.functions.columns import (
     UNICODE_SPACE,
-    canonical_team,
     is_credited,
     parse_ymd,
     ratio_half_up,
@@ -12,7 +11,6 @@ from crease.functions.columns import (
 
 __all__ = [
     "UNICODE_SPACE",
-    "canonical_team",
     "is_credited",
     "parse_ymd",
     "ratio_half_up",

@@ -31,19 +31,6 @@ def strip_space(c: str | Column) -> Column:
     return F.trim(_col(c), F.lit(UNICODE_SPACE))
 
 
-def canonical_team(c: str | Column, aliases: Column | None) -> Column:
-    """Strip a team name and replace a known old spelling by its current one.
-
-    ``aliases`` is a map column from alias to canonical name (or None for no
-    aliases).  The lookup is exact and case-sensitive; unknown names pass
-    through and null stays null.
-    """
-    stripped = strip_space(c)
-    if aliases is None:
-        return stripped
-    return F.coalesce(F.try_element_at(aliases, stripped), stripped)
-
-
 def parse_ymd(c: str | Column) -> Column:
     """Parse a year-first date written with '-' or '/', one- or two-digit
     month and day.  Impossible dates (such as Feb 30) give null."""

@@ -312,3 +312,40 @@ def batting_strike_rates(deliveries: DataFrame) -> DataFrame:
         _count_if((F.col("batsman_runs") == 4) & boundary).alias("fours"),
         _count_if((F.col("batsman_runs") == 6) & boundary).alias("sixes"))
     return agg.withColumn("strike_rate", ratio_half_up("runs", "balls_faced", factor=100))
+
+
+def season_standings(matches: DataFrame, innings: DataFrame) -> DataFrame:
+    """League table of each season from the matches and their ``innings_totals``.
+
+    A win gives 2 points, a match without a result 1.  The net run rate compares the
+    runs per over of a team's own innings with those of its opponents, super overs and
+    matches without a result aside.  A side that lost all ten wickets counts as having
+    used all its overs.  Teams level on points and rate stand in order of their names.
+    """
+    met = matches.filter(F.col("team1") != F.col("team2"))
+    sides = F.array(*(F.struct(F.col(a).alias("team"), F.col(b).alias("opponent"))
+                      for a, b in (("team1", "team2"), ("team2", "team1"))))
+    played = met.select("match_id", "season", "winner", "overs_limit", F.inline(sides))
+    no_result = F.coalesce(F.col("winner") == C.NO_RESULT, F.lit(False))
+    records = played.groupBy("season", "team").agg(
+        _count().alias("played"), _count_if(F.col("winner") == F.col("team")).alias("won"),
+        _count_if(no_result).alias("no_result"))
+    balls = F.when((F.col("wickets") >= 10) & F.col("overs_limit").isNotNull(), 6 * F.col("overs_limit")).otherwise(F.col("legal_balls"))
+    total = lambda value, side: F.sum(F.when(F.col("batting_team") == F.col(side), value).otherwise(0)).cast("decimal(15,0)")
+    runs = F.coalesce("runs", F.lit(0))
+    rates = (played.filter(~no_result).join(innings.filter(F.col("innings").isin(1, 2)), "match_id")
+             .groupBy("season", "team").agg(
+                 total(runs, "team").alias("_for"), total(balls, "team").alias("_faced"),
+                 total(runs, "opponent").alias("_against"), total(balls, "opponent").alias("_bowled")))
+    # Whole numbers keep the halves exact: the difference of the two rates over one denominator.
+    rates = rates.filter((F.col("_faced") > 0) & (F.col("_bowled") > 0)).select(
+        "season", "team", (F.col("_for") * F.col("_bowled") - F.col("_against") * F.col("_faced")).alias("_ahead"),
+        (F.col("_faced") * F.col("_bowled")).alias("_unit"))
+    rates = rates.select("season", "team", (F.signum("_ahead") * F.expr("(12000 * abs(_ahead) + _unit) div (2 * _unit)") / 1000)
+                         .alias("net_run_rate"))
+    table = (records.withColumn("points", 2 * F.col("won") + F.col("no_result"))
+             .withColumn("lost", F.col("played") - F.col("won") - F.col("no_result"))
+             .join(rates, ["season", "team"], "left"))
+    order = Window.partitionBy("season").orderBy(F.desc("points"), F.desc_nulls_last("net_run_rate"), "team")
+    return table.select("season", F.row_number().over(order).alias("position"), "team", "played", "won", "lost",
+                        "no_result", "points", "net_run_rate")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease import cricket as C
+from crease.operators.ids import dense_ids
 from crease.session import checkpoint_dir
 
 TEAM, VENUE, DECISION = "team", "venue", "toss_decision"
@@ -49,48 +50,33 @@ def training_rows(linked: DataFrame) -> DataFrame:
 def fit_vocabularies(rows: DataFrame) -> DataFrame:
     """(domain, value, code): each domain's distinct values coded 0..n-1 in
     binary order.  One team code book serves both teams, the toss winner and
-    the label."""
+    the label.  Values are numbered over range partitions, so no task holds a
+    whole domain."""
     values = F.explode(F.array(*[
         F.struct(F.lit(d).alias("domain"), F.col(c).alias("value"))
         for d, cols in DOMAIN_COLUMNS.items() for c in cols]))
     distinct = rows.select(values.alias("_v")).select("_v.domain", "_v.value").distinct()
-    order = Window.partitionBy("domain").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(order) - 1).cast("int"))
-
-
-def vocabulary_lists(vocab: DataFrame, limit: int = 1_000_000) -> dict[str, list[str]]:
-    """The code books as sorted Python lists, for building the model's indexer.
-
-    Code books hold distinct team, venue and decision names, a small bounded
-    set; a larger one than ``limit`` is refused rather than pulled to the driver.
-    """
-    rows = vocab.select("domain", "value").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"code books exceed {limit} values")
-    lists: dict[str, list[str]] = {d: [] for d in DOMAIN_COLUMNS}
-    for r in rows:
-        lists[r["domain"]].append(r["value"])
-    return {d: sorted(v, key=lambda s: s.encode("utf-8")) for d, v in lists.items()}
-
-
-def encode_features(rows: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
-    """Training rows with five integer feature codes and the integer label.
-
-    Each code is a hash lookup: a left join against that domain's code book,
-    broadcast because the books are bounded by ``vocabulary_lists``' check
-    (a value outside the books gets null).
-    """
-    spark = rows.sparkSession
-    columns = list(C.FEATURE_COLUMNS) + [C.LABEL_COLUMN]
-    domains = [CODE_COLUMNS[c][1] for c in C.FEATURE_COLUMNS] + [TEAM]
-    names = [CODE_COLUMNS[c][0] for c in C.FEATURE_COLUMNS] + ["label"]
-    books = {d: spark.createDataFrame(list(zip(values, range(len(values)))), "_value string, _code int")
-             for d, values in vocab.items()}
-    out = rows.select(*columns)
-    for column, domain, name in zip(columns, domains, names):
-        book = F.broadcast(books[domain].withColumnRenamed("_code", name))
-        out = out.join(book, out[column] == book["_value"], "left").drop("_value")
-    return out.select(*columns, *names)
+    numbered = dense_ids(distinct, ["domain", "value"], "_rank")
+    first = numbered.groupBy("domain").agg(F.min("_rank").alias("_first"))  # one row per domain
+    return numbered.join(F.broadcast(first), "domain").select(
+        "domain", "value", (F.col("_rank") - F.col("_first")).cast("int").alias("code"))
+
+
+def with_codes(rows: DataFrame, codebooks: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """``rows`` with the code of each column in ``columns``, given as column ->
+    (code column, domain).  A value outside the code books gets null."""
+    out = rows
+    for column, (name, domain) in columns.items():
+        book = codebooks.filter(F.col("domain") == domain).select(F.col("value").alias("_value"), F.col("code").alias(name))
+        out = out.join(book, F.col(column) == F.col("_value"), "left").drop("_value")
+    return out
+
+
+def encode_features(rows: DataFrame, codebooks: DataFrame) -> DataFrame:
+    """Training rows with five integer feature codes and the integer label."""
+    coded = with_codes(rows.select(*C.FEATURE_COLUMNS, C.LABEL_COLUMN), codebooks,
+                       CODE_COLUMNS | {C.LABEL_COLUMN: ("label", TEAM)})
+    return coded.select(*C.FEATURE_COLUMNS, C.LABEL_COLUMN, *FEATURE_CODES, "label")
 
 
 class SplitError(ValueError):

@@ -10,7 +10,6 @@ size fixed by the partition count) give each partition's starting offset.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,25 +20,19 @@ def dense_ids(df: DataFrame, order: list[str], id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """``df`` with ``id_col`` = 1..n following ``order`` ascending (nulls first).
 
-    Equal rows take consecutive ids.  Eagerly materialises ``df`` once.
+    Equal rows take consecutive ids.  Eagerly materialises the placed rows once.
+    Range partitioning samples its input before it shuffles it, so ``df`` is read
+    twice: give one that comes from stored tables.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in order]
-    # Range partitioning samples its input before shuffling it; keeping the
-    # input (memory, spilling to disk) avoids computing it twice.  Lost blocks
-    # are recomputed from lineage; the copy is released once the checkpoint
-    # holds the placed rows.
-    kept_by_caller = df.is_cached
-    source = df if kept_by_caller else df.persist(StorageLevel.MEMORY_AND_DISK)
-    placed = (source.repartitionByRange(n, *keys)
+    placed = (df.repartitionByRange(n, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     placed = placed.checkpoint(eager=True)
-    if not kept_by_caller:
-        source.unpersist()
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

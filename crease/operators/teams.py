@@ -4,59 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import canonical_team, strip_space
-
-# Alias lists up to this many entries become a map literal evaluated inside
-# generated code.  A map lookup scans its keys one by one, so longer lists
-# are joined instead (one hash join per team column, broadcast only when
-# Spark's size estimate allows); nothing unbounded is ever pulled to the
-# driver or embedded in a plan.
-ALIAS_LITERAL_LIMIT = 64
-
-
-def alias_map(aliases: DataFrame | None, limit: int = ALIAS_LITERAL_LIMIT) -> Column | None:
-    """A literal alias -> canonical map, or None when the list is longer than
-    ``limit`` (or absent).  Reads at most ``limit + 1`` rows."""
-    if aliases is None:
-        return None
-    rows = aliases.select("alias", "canonical").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    pairs = {r["alias"]: r["canonical"] for r in rows if r["alias"] is not None}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys, values = zip(*sorted(pairs.items()))
-    return F.map_from_arrays(F.lit(list(keys)), F.lit(list(values)))
+from crease.functions import strip_space
 
 
 class TeamNames:
     """Canonicalises team columns: strip Unicode white space at both ends, then
-    replace an exact (case-sensitive) alias by its canonical name."""
+    replace an exact (case-sensitive) alias by its canonical name.
 
-    def __init__(self, aliases: DataFrame | None, limit: int = ALIAS_LITERAL_LIMIT):
-        self.aliases = aliases
-        self.lookup = alias_map(aliases, limit)
+    The alias list is joined once per column, whatever its length.  Spark broadcasts
+    it while its size allows; adaptive execution splits a team that fills a partition.
+    An alias listed twice takes the smaller name.
+    """
+
+    def __init__(self, aliases: DataFrame | None):
+        self.aliases = None if aliases is None else (
+            aliases.groupBy(F.col("alias").alias("_alias")).agg(F.min("canonical").alias("_canonical")))
 
     def apply(self, df: DataFrame, columns: Iterable[str]) -> DataFrame:
         columns = list(columns)
-        if self.aliases is None or self.lookup is not None:
-            return df.withColumns({c: canonical_team(c, self.lookup) for c in columns})
-        # A long alias list: one equi-join per column on the stripped name.
-        table = (self.aliases.select(F.col("alias").alias("_alias"), F.col("canonical").alias("_canonical"))
-                 .dropDuplicates(["_alias"]))
-        out = df
+        out = df.withColumns({c: strip_space(c) for c in columns})
+        if self.aliases is None:
+            return out
         for c in columns:
-            out = (out.withColumn(c, strip_space(c))
-                   .join(table, F.col(c) == F.col("_alias"), "left")
-                   .withColumn(c, F.coalesce("_canonical", c))
-                   .drop("_alias", "_canonical"))
+            out = (out.join(self.aliases, F.col(c) == F.col("_alias"), "left")
+                   .withColumn(c, F.coalesce("_canonical", c)).drop("_alias", "_canonical"))
         return out
-
-    def column(self, c: str | Column) -> Column:
-        """A single canonical-name expression; needs a literal-sized alias list."""
-        if self.aliases is not None and self.lookup is None:
-            raise ValueError("alias list too long for a column expression; use apply()")
-        return canonical_team(c, self.lookup)

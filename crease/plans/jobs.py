@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import analytics as A
-from crease.operators import approx, cleaning, linking, publish, quality
+from crease.operators import approx, cleaning, linking, quality, ratings, venues
 from crease.plans.chain import Chain
 
 
@@ -44,23 +44,11 @@ def link_audit(spark: SparkSession, folder: str) -> DataFrame:
     return linking.link_audit(chain.clean_matches, chain.match_index)
 
 
-def publish_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """The published matches table."""
-    return Chain(spark, folder).matches
-
-
 def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's ball rows, latest shard copies, cleaned."""
     return Chain(spark, folder).clean_deliveries
 
 
-def publish_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The published deliveries table with its surrogate id (materialised once
-    in the checkpoint folder to fix the numbering)."""
-    chain = Chain(spark, folder)
-    return publish.number_deliveries(chain.deliveries)
-
-
 # --- analytics over the published tables ----------------------------------------
 
 def team_wins(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +152,6 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.primary_key_violations(Chain(spark, folder).linked)
 
 
-def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    chain = Chain(spark, folder)
-    return quality.foreign_key_violations(chain.clean_deliveries, chain.matches)
-
-
 def schema_violations(spark: SparkSession, folder: str) -> DataFrame:
     chain = Chain(spark, folder)
     return quality.schema_violations(chain.clean_matches, chain.clean_deliveries_with_ball)
@@ -216,3 +199,19 @@ def partnerships(spark: SparkSession, folder: str) -> DataFrame:
 
 def batting_strike_rates(spark: SparkSession, folder: str) -> DataFrame:
     return A.batting_strike_rates(Chain(spark, folder).deliveries)
+
+
+# --- ratings and name lists ------------------------------------------------------
+
+def season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return A.season_standings(chain.matches, A.innings_totals(chain.deliveries))
+
+
+def team_power_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.team_power_ranking(Chain(spark, folder).matches)
+
+
+def venue_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return venues.venue_aliases(chain.matches, chain.deliveries)

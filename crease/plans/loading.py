@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from crease import cricket as C
 from crease.operators import analytics as A
-from crease.operators import merge, publish
+from crease.operators import linking, match_index, merge, publish
 from crease.plans.chain import Chain
-from crease.session import checkpoint_dir
-from crease.sources import sinks, store
+from crease.session import storage_dir
+from crease.sources import files, sinks, store
+from crease.sources.tables import RawInputs
 
 
 def _count(df: DataFrame, stage: str) -> DataFrame:
@@ -57,40 +58,64 @@ def deliveries_checker(matches: DataFrame):
     return check
 
 
+def _stored(df: DataFrame, root: str, checks=None) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``root`` and read it back."""
+    return df.sparkSession.read.parquet(store.publish_version(df, root, checks))
+
+
+def publish_matches_table(chain: Chain, root: str) -> DataFrame:
+    """Publish the matches table under ``root`` and return it as stored.
+
+    The info files are parsed once and the sheets linked once; both results are
+    stored.  Rejected info files, sheets with a bad date and quarantined sheets are
+    stored with their reasons.  The new matches table replaces the old one only after
+    its checks pass; no other table changes.
+    """
+    kept = F.col("reason").isNull()
+    info = _stored(match_index.parse_info_files(chain.inputs.info_files, chain.teams), f"{root}/info_files_parsed")
+    store.publish_version(info.filter(~kept).select("file_name", "reason"), f"{root}/info_file_rejects")
+    store.publish_version(chain.match_sheet_rejects, f"{root}/match_sheet_rejects")
+    index = info.filter(kept).select("match_id", "index_date", "team_lo", "team_hi")
+    linked = _stored(linking.link_match_ids(chain.clean_matches, index).drop("gap"), f"{root}/matches_linked")
+    store.publish_version(publish.quarantined_matches(linked), f"{root}/matches_quarantine")
+    return _stored(publish.publish_matches(linked), f"{root}/matches", check_matches)
+
+
+def publish_deliveries_table(chain: Chain, root: str, matches: DataFrame) -> DataFrame:
+    """Publish the deliveries of the stored ``matches`` under ``root`` and return them.
+
+    The balls are cleaned once and stored.  Balls without a published match go to a
+    quarantine table.  The deliveries table is replaced only after its checks pass.
+    """
+    balls = _stored(chain.clean_deliveries, f"{root}/deliveries_clean")
+    store.publish_version(publish.orphan_ball_rows(balls, matches), f"{root}/deliveries_quarantine")
+    return _stored(publish.publish_deliveries(balls, matches), f"{root}/deliveries", deliveries_checker(matches))
+
+
 def load_tables(chain: Chain, root: str) -> DataFrame:
     """Take the raw inputs to published matches and deliveries tables under
     ``root`` and report row counts per stage.
 
-    Side tables (info file rejects, sheets with bad dates, quarantined sheets,
-    orphaned ball rows) are written first; then the matches table is
-    published, and the deliveries table is built from the published matches
-    as read back, so it can only reference matches that exist.
+    The matches table is published first, and the deliveries table is built from
+    the published matches as read back, so it can only reference matches that exist.
     """
-    spark = chain.spark
     root = root.rstrip("/")
-    store.publish_version(chain.info_file_rejects, f"{root}/info_file_rejects")
-    store.publish_version(chain.match_sheet_rejects, f"{root}/match_sheet_rejects")
-    store.publish_version(chain.quarantined_matches, f"{root}/matches_quarantine")
-    store.publish_version(chain.matches, f"{root}/matches", checks=check_matches)
-    matches = store.read_current(spark, f"{root}/matches")
-    kept = publish.published_ball_rows(chain.clean_deliveries, matches)
-    store.publish_version(publish.orphan_ball_rows(chain.clean_deliveries, matches),
-                          f"{root}/deliveries_quarantine")
-    store.publish_version(publish.number_deliveries(kept), f"{root}/deliveries",
-                          checks=deliveries_checker(matches))
-    deliveries = store.read_current(spark, f"{root}/deliveries")
-    linked = chain.linked
+    matches = publish_matches_table(chain, root)
+    publish_deliveries_table(chain, root, matches)
+    stored = lambda name: store.read_current(chain.spark, f"{root}/{name}")
+    linked = stored("matches_linked")
+    # Counts of whole stored tables come from file footers.
     stages = [
         _count(chain.inputs.info_files, "index_files"),
-        _count(chain.match_index, "match_index"),
+        _count(stored("info_files_parsed").filter(F.col("reason").isNull()), "match_index"),
         _count(chain.inputs.raw_matches, "matches_raw"),
-        _count(chain.clean_matches, "matches_clean"),
+        _count(linked, "matches_clean"),
         _count(linked.filter(F.col("match_id").isNull()), "matches_unmapped"),
         _count(matches, "matches_published"),
-        _count(store.read_current(spark, f"{root}/matches_quarantine"), "matches_quarantined"),
+        _count(stored("matches_quarantine"), "matches_quarantined"),
         _count(chain.inputs.raw_deliveries, "deliveries_raw"),
-        _count(chain.clean_deliveries, "deliveries_clean"),
-        _count(deliveries, "deliveries_published"),
+        _count(stored("deliveries_clean"), "deliveries_clean"),
+        _count(stored("deliveries"), "deliveries_published"),
     ]
     out = stages[0]
     for s in stages[1:]:
@@ -98,6 +123,35 @@ def load_tables(chain: Chain, root: str) -> DataFrame:
     return out
 
 
+def match_balls(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each published match with its number of ball rows and their total runs."""
+    totals = deliveries.groupBy("match_id").agg(F.count(F.lit(1)).alias("balls"), F.sum("total_runs").cast("long").alias("runs"))
+    return matches.join(totals, "match_id", "left").select(
+        "match_id", "date", "venue", "winner", "player_of_match", F.coalesce("balls", F.lit(0)).alias("balls"), "runs")
+
+
+def load_raw_files(spark: SparkSession, folder: str, team_aliases: DataFrame | None, root: str) -> DataFrame:
+    """Load a folder of raw files into published tables under ``root`` and return
+    each published match with its balls and runs.
+
+    The folder holds the match-sheet export ``matches.csv`` and, in ``feed``, the info
+    files (``<id>_info.csv``) and delivery shards (any other ``.csv``).  If the feed has
+    ``all_matches.csv``, deliveries come from that file alone.  What the files hold is
+    first stored as tables, so each file is read once.  Shards that can't be read are
+    skipped whole and listed in the table ``shards_skipped`` with the reason.
+    """
+    folder, root = folder.rstrip("/"), root.rstrip("/")
+    shards = files.read_delivery_shards(spark, f"{folder}/feed")
+    store.publish_version(shards.skipped, f"{root}/shards_skipped")
+    inputs = RawInputs(
+        raw_matches=_stored(files.read_match_sheets(spark, f"{folder}/{files.MATCH_SHEETS}"), f"{root}/raw_matches"),
+        info_files=_stored(files.read_info_files(spark, f"{folder}/feed"), f"{root}/info_files"),
+        raw_deliveries=_stored(shards.rows, f"{root}/raw_deliveries"),
+        fixtures=None, team_aliases=team_aliases)
+    load_tables(Chain(spark, inputs=inputs), root)
+    return match_balls(store.read_current(spark, f"{root}/matches"), store.read_current(spark, f"{root}/deliveries"))
+
+
 def export_clean_csv(chain: Chain, folder: str) -> DataFrame:
     """Write the linked match sheets (feed id first) and the cleaned ball rows
     of linked matches as headed CSV folders; returns (table, path, rows) as
@@ -158,25 +212,45 @@ def upsert_stored_matches(batch: DataFrame, root: str) -> str:
 
 # --- jobs over a folder of raw tables ------------------------------------------
 
-def _run_root(spark: SparkSession, folder: str, kind: str) -> str:
+def table_root(spark: SparkSession, folder: str, kind: str = "tables") -> str:
+    """Where the tables made from the raw tables in ``folder`` are stored."""
     key = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_dir(spark).rstrip('/')}/crease-{kind}/{key}"
+    return f"{storage_dir(spark)}/crease-{kind}/{key}"
 
 
 def load_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the raw tables in ``folder`` into versioned tables under the
-    session's checkpoint folder and report the row count of every stage."""
-    return load_tables(Chain(spark, folder), _run_root(spark, folder, "tables"))
+    """Load the raw tables in ``folder`` into versioned tables, which later sessions
+    find under ``table_root``, and report the row count of every stage."""
+    return load_tables(Chain(spark, folder), table_root(spark, folder))
+
+
+def publish_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and return the matches table of the raw tables in ``folder``."""
+    return publish_matches_table(Chain(spark, folder), table_root(spark, folder))
+
+
+def publish_deliveries_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the matches table, then publish and return the deliveries table."""
+    chain, root = Chain(spark, folder), table_root(spark, folder)
+    return publish_deliveries_table(chain, root, publish_matches_table(chain, root))
+
+
+def foreign_key_violations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the ball rows without a published match and count them per match id."""
+    chain = Chain(spark, folder)
+    orphans = _stored(publish.orphan_ball_rows(chain.clean_deliveries, chain.matches),
+                      f"{table_root(spark, folder)}/deliveries_quarantine")
+    return orphans.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def export_clean_csv_job(spark: SparkSession, folder: str) -> DataFrame:
     """Export linked sheets and cleaned ball rows as CSV into a new folder."""
-    out = f"{_run_root(spark, folder, 'exports')}/{uuid.uuid4().hex}"
+    out = f"{table_root(spark, folder, 'exports')}/{uuid.uuid4().hex}"
     return export_clean_csv(Chain(spark, folder), out)
 
 
 def analysis_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the seven report result sets for the tables built from ``folder``."""
     chain = Chain(spark, folder)
-    out = f"{_run_root(spark, folder, 'reports')}/{uuid.uuid4().hex}"
+    out = f"{table_root(spark, folder, 'reports')}/{uuid.uuid4().hex}"
     return analysis_report(chain.matches, chain.deliveries, out)

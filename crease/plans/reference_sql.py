@@ -493,3 +493,52 @@ SELECT match_id, innings, batting_team, least(batsman, non_striker) AS batter_lo
        count(*) FILTER (WHERE wides = 0) AS balls
 FROM deliveries WHERE batsman IS NOT NULL AND non_striker IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5"""
+
+SEASON_STANDINGS = PUBLISHED_TABLES + """
+, met AS (SELECT * FROM publish_matches WHERE team1 <> team2),
+sides AS (
+  SELECT match_id, season, winner, overs_limit, team1 AS team, team2 AS opponent FROM met
+  UNION ALL
+  SELECT match_id, season, winner, overs_limit, team2, team1 FROM met),
+innings_balls AS (
+  SELECT match_id, innings, batting_team, coalesce(sum(total_runs), 0) AS runs,
+         count(*) FILTER (WHERE wides = 0 AND noballs = 0) AS legal,
+         count(*) FILTER (WHERE dismissal_kind IS NOT NULL AND dismissal_kind <> 'retired hurt') AS wickets
+  FROM deliveries WHERE innings IN (1, 2) GROUP BY ALL),
+used AS (
+  SELECT s.season, s.team, s.opponent, b.batting_team, b.runs,
+         CASE WHEN b.wickets >= 10 AND s.overs_limit IS NOT NULL THEN 6 * s.overs_limit ELSE b.legal END AS balls
+  FROM sides s JOIN innings_balls b USING (match_id) WHERE s.winner <> 'No Result'),
+sums AS (
+  SELECT season, team,
+         coalesce(sum(runs) FILTER (WHERE batting_team = team), 0)::HUGEINT AS rf,
+         coalesce(sum(balls) FILTER (WHERE batting_team = team), 0)::HUGEINT AS bf,
+         coalesce(sum(runs) FILTER (WHERE batting_team = opponent), 0)::HUGEINT AS ra,
+         coalesce(sum(balls) FILTER (WHERE batting_team = opponent), 0)::HUGEINT AS ba
+  FROM used GROUP BY season, team),
+rates AS (
+  SELECT season, team, CASE WHEN bf > 0 AND ba > 0 THEN
+    sign(rf * ba - ra * bf) * ((12000 * abs(rf * ba - ra * bf) + bf * ba) // (2 * bf * ba)) / 1000.0 END AS net_run_rate
+  FROM sums),
+records AS (
+  SELECT season, team, count(*) AS played, count(*) FILTER (WHERE winner = team) AS won,
+         count(*) FILTER (WHERE winner = 'No Result') AS no_result
+  FROM sides GROUP BY season, team),
+league AS (
+  SELECT *, played - won - no_result AS lost, 2 * won + no_result AS points
+  FROM records LEFT JOIN rates USING (season, team))
+SELECT season, row_number() OVER (PARTITION BY season ORDER BY points DESC, net_run_rate DESC NULLS LAST, team)::INTEGER
+         AS position, team, played, won, lost, no_result, points, net_run_rate::DOUBLE AS net_run_rate
+FROM league"""
+
+VENUE_ALIASES = PUBLISHED_TABLES + f"""
+, seen AS (
+  SELECT DISTINCT venue AS alias, match_id FROM
+    (SELECT venue, match_id FROM publish_matches UNION ALL SELECT venue, match_id FROM deliveries)
+  WHERE venue IS NOT NULL),
+counted AS (
+  SELECT alias, count(*) AS matches, translate(lower(string_split(alias, ',')[1]), {_WS} || '.', '') AS name
+  FROM seen GROUP BY alias)
+SELECT alias, first_value(alias) OVER (
+         PARTITION BY name, CASE WHEN name = '' THEN alias END ORDER BY matches DESC, alias) AS canonical, matches
+FROM counted"""

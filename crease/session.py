@@ -57,3 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="crease-checkpoint-"))
     return sc.getCheckpointDir()
+
+
+def storage_dir(spark: SparkSession) -> str:
+    """The folder for tables and models that later sessions read.
+
+    Set ``spark.crease.storage.dir`` to a shared folder.  Without it the folder named
+    in ``spark.checkpoint.dir`` is used, and a local session with neither setting gets
+    a folder of its own, which no later session finds.
+    """
+    conf = spark.sparkContext.getConf()
+    for name in ("spark.crease.storage.dir", "spark.checkpoint.dir"):
+        if configured := spark.conf.get(name, None) or conf.get(name, None):
+            return configured.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/")

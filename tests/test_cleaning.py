@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from crease import cricket as C
 from crease.operators import cleaning
 from crease.operators.teams import TeamNames
@@ -83,17 +85,13 @@ def test_master_file_replaces_every_shard(spark):
     assert got == [7]
 
 
-def test_long_alias_lists_take_the_join_path_with_the_same_result(spark):
-    aliases = spark.createDataFrame([(f"Old {i}", f"New {i}") for i in range(100)] + [("Lions ", "Cats")],
+@pytest.mark.parametrize("entries", [2, 200])
+def test_alias_lists_of_any_length_match_exactly_after_trimming(spark, entries):
+    aliases = spark.createDataFrame([(f"Old {i}", f"New {i}") for i in range(entries)] + [("Lions ", "Cats")],
                                     "alias string, canonical string")
-    rows = spark.createDataFrame([(" Old 7\t",), ("Old 99",), ("old 7",), (None,), ("Lions ",), ("Lions",)], "t string")
-    long_list = TeamNames(aliases)
-    assert long_list.lookup is None
-    literal = TeamNames(aliases, limit=1000)
-    assert literal.lookup is not None
-    got = sorted(long_list.apply(rows, ["t"]).collect(), key=str)
-    assert got == sorted(literal.apply(rows, ["t"]).collect(), key=str)
-    assert sorted((r.t for r in got), key=str) == sorted(["New 7", "New 99", "old 7", None, "Lions", "Lions"], key=str)
+    rows = spark.createDataFrame([(" Old 1\t",), ("old 1",), (None,), ("Lions ",), ("Lions",)], "t string")
+    got = sorted((r.t for r in TeamNames(aliases).apply(rows, ["t"]).collect()), key=str)
+    assert got == sorted(["New 1", "old 1", None, "Lions", "Lions"], key=str)
 
 
 def test_cleaning_is_idempotent_on_real_sheets(spark, data_root):

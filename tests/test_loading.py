@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.merge import RepeatedKeyError, upsert
 from crease.plans.chain import Chain
-from crease.plans.loading import export_clean_csv, load_tables
+from crease.plans.loading import export_clean_csv, load_raw_files, load_tables
 from crease.sources import store
 
 
@@ -49,3 +49,27 @@ def test_upsert_replaces_by_key_and_rejects_repeated_keys(spark):
     repeated = spark.createDataFrame([(2, "x"), (2, "y")], "match_id long, winner string")
     with pytest.raises(RepeatedKeyError):
         upsert(stored, repeated, "match_id")
+
+
+def test_raw_files_load_whatever_their_column_order_and_quoting(spark, scratch):
+    # Invented files: two matches, one of them in a shard that cannot be read.
+    def write(name, text):
+        os.makedirs(os.path.dirname(f"{scratch}/raw/{name}"), exist_ok=True)
+        with open(f"{scratch}/raw/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+
+    write("matches.csv", 'team2,date,season,team1,"winner",venue\nBees,2020/4/5,2020,Ants,Old Ants ,"Oval, ""Town""\nEnd"\n'
+                         "Cats,2020-04-09,2020,Ants,NA,Park\nCats,2020-02-31,2020,Ants,Cats,Park\n")
+    for match_id, day, other in ((1, 5, "Bees"), (2, 10, "Cats")):
+        write(f"feed/{match_id}_info.csv", f"info,team,Ants\r\ninfo,team,{other}\r\ninfo,date,2020/04/{day:02d}\r\n")
+    write("feed/x_info.csv", "info,team,Ants\n")
+    write("feed/1.csv", '"runs_off_bat","match_id",ball,innings,extras,batting_team\n4,1,0.1,1,0,Ants\n4,1,0.1,1,0,Ants\n,1,0.2,1,1,Ants\n')
+    write("feed/2.csv", "match_id,ball\n2,0.1,too,long\n")
+    aliases = spark.createDataFrame([("Old Ants", "Ants")], "alias string, canonical string")
+    got = load_raw_files(spark, f"{scratch}/raw", aliases, f"{scratch}/tables")
+    assert sorted((r.match_id, str(r.date), r.venue, r.winner, r.balls, r.runs) for r in got.collect()) == [
+        (1, "2020-04-05", 'Oval, "Town"\nEnd', "Ants", 3, 8), (2, "2020-04-09", "Park", "No Result", 0, None)]
+    side = lambda name: sorted(map(tuple, store.read_current(spark, f"{scratch}/tables/{name}").collect()))
+    assert side("shards_skipped") == [("2.csv", "line longer than header")]
+    assert side("info_file_rejects") == [("x_info.csv", "bad_name")]
+    assert store.read_current(spark, f"{scratch}/tables/match_sheet_rejects").first().reason == "bad_date"

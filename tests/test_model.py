@@ -40,8 +40,10 @@ def test_code_books_are_sorted_and_shared(spark):
     rows = [("b", "a", "v2", "b", "field", "a"), ("c", "b", "v1", "c", "bat", "c")]
     df = spark.createDataFrame(rows, "team1 string, team2 string, venue string, toss_winner string, "
                                      "toss_decision string, winner string")
-    vocab = features.vocabulary_lists(features.fit_vocabularies(df))
-    assert vocab == {"team": ["a", "b", "c"], "venue": ["v1", "v2"], "toss_decision": ["bat", "field"]}
+    vocab = features.fit_vocabularies(df)
+    assert sorted(map(tuple, vocab.collect())) == [
+        ("team", "a", 0), ("team", "b", 1), ("team", "c", 2), ("toss_decision", "bat", 0), ("toss_decision", "field", 1),
+        ("venue", "v1", 0), ("venue", "v2", 1)]
     enc = features.encode_features(df, vocab).orderBy("team1").collect()
     assert [(r.team1_code, r.team2_code, r.venue_code, r.toss_winner_code, r.toss_decision_code, r.label)
             for r in enc] == [(1, 0, 1, 1, 1, 0), (2, 1, 0, 2, 0, 2)]
