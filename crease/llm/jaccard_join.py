@@ -26,10 +26,9 @@ from crease.llm.components import components
 
 SIZE = 3
 PERCENT = 90
-# The order needs to know frequent shingles only.  A table of this many is enough:
-# with fewer, more pairs are compared, and the result is the same.
-FREQUENT = 1 << 17
-OFTEN = 6
+# Shingles are counted by ranges of their hashes, whatever the size of the corpus.
+RANGES = 1 << 22
+RANGES_PER_ROW = 1 << 12
 MEMBERS_PER_TASK_GROUP = 512
 
 
@@ -61,38 +60,47 @@ def _distinct(chunk: flat.Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[fresh], texts[fresh]
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that come up again and again, sorted, and about how often."""
+def _range(found: np.ndarray) -> np.ndarray:
+    return (found >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64)
+
+
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of each range of hashes come up, on a logarithmic scale.
+
+    Rare shingles are those of the ranges with the lowest levels.  All texts count, and
+    the result has a fixed size of 8 MB.
+    """
+    each = "place int, counts binary"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rough counts by bucket pick the shingles that are worth a count of their own.
-        buckets = np.zeros(1 << 22, np.uint16)
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        counts = np.zeros(RANGES, np.int64)
         for batch in batches:
             for chunk in flat.chunks(batch.column(0)):
-                found, n = np.unique(shingles(chunk, size)[0], return_counts=True)
-                at = (found >> np.uint64(42)).astype(np.int64)
-                buckets[at] = np.minimum(buckets[at] + n, 60_000)
-                often = buckets[at] >= OFTEN
-                keys, at = np.unique(np.concatenate((keys, found[often])), return_inverse=True)
-                counts = np.bincount(at, np.concatenate((counts, n[often])), len(keys)).astype(np.int64)
-                if len(keys) > 4 * FREQUENT:
-                    keep = np.sort(np.argsort(-counts, kind="stable")[:FREQUENT])
-                    keys, counts = keys[keep], counts[keep]
-        keep = np.argsort(-counts, kind="stable")[:FREQUENT]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], names=["shingle", "n"])
-
-    top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas())
-    keys = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], top["n"].to_numpy(np.int64)[order]
+                at, n = np.unique(_range(shingles(chunk, size)[0]), return_counts=True)
+                counts[at] += n
+        rows = np.minimum(counts, 65_535).astype(np.uint16).reshape(-1, RANGES_PER_ROW)
+        some = np.flatnonzero(rows.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([rows[k].tobytes() for k in some], pa.binary())],
+                                         names=["place", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for place, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                total[place] = total.get(place, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+        levels = [(1000 * np.log2(1 + t)).astype(np.uint16).tobytes() for t in total.values()]
+        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int32()), pa.array(levels, pa.binary())], names=["place", "counts"])
+
+    levels = np.zeros((RANGES // RANGES_PER_ROW, RANGES_PER_ROW), np.uint16)
+    for row in docs.select("text").mapInArrow(count, each).repartition("place").mapInArrow(add, each).collect():
+        levels[row.place] = np.frombuffer(row.counts, np.uint16)
+    return levels.reshape(-1)
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each row: the size of its set, a hash of the set, and the first shingles
     in the common order, of which two linked sets share at least one."""
-    keys, counts = frequent_shingles(docs, size)
+    levels = shingle_levels(docs, size)
     columns = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +113,7 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 some = n > 0
                 if len(found):
                     same[some] = flat.scramble(np.add.reduceat(flat.scramble(found + np.uint64(1)), begin[some]) + n[some].astype(np.uint64))
-                often = np.zeros(len(found), np.int64)
-                if len(keys):
-                    at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                    often = np.where(keys[at] == found, counts[at], 0)
-                found = found[np.lexsort((found, often, texts))]
+                found = found[np.lexsort((found, levels[_range(found)], texts))]
                 first = np.where(some, n - (percent * n + 99) // 100 + 1, 0)
                 chosen = found[flat.ragged(begin, first)]
                 rows = batch.slice(chunk.first, len(chunk))
