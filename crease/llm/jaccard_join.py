@@ -13,6 +13,7 @@ compared with each other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,14 +81,15 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
                 counts[at] += n
         rows = np.minimum(counts, 65_535).astype(np.uint16).reshape(-1, RANGES_PER_ROW)
         some = np.flatnonzero(rows.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([rows[k].tobytes() for k in some], pa.binary())],
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([pa.compress(rows[k].tobytes(), "zstd", asbytes=True) for k in some], pa.binary())],
                                          names=["place", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for place, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[place] = total.get(place, 0) + np.frombuffer(counts, np.uint16).astype(np.int64)
+                row = np.frombuffer(pa.decompress(counts, 2 * RANGES_PER_ROW, "zstd"), np.uint16)
+                total[place] = total.get(place, 0) + row.astype(np.int64)
         levels = [(1000 * np.log2(1 + t)).astype(np.uint16).tobytes() for t in total.values()]
         yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int32()), pa.array(levels, pa.binary())], names=["place", "counts"])
 
@@ -98,7 +100,7 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """For each row: the size of its set, a hash of the set, and the first shingles
+    """Each row with the size of its set, a hash of the set, and the first shingles
     in the common order, of which two linked sets share at least one."""
     levels = shingle_levels(docs, size)
     columns = docs.columns
@@ -118,12 +120,11 @@ def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 chosen = found[flat.ragged(begin, first)]
                 rows = batch.slice(chunk.first, len(chunk))
                 yield pa.RecordBatch.from_arrays(
-                    [*(c for c, name in zip(rows.columns, columns) if name != "text"), pa.array(n.astype(np.int64)), pa.array(same.view(np.int64)),
+                    [*rows.columns, pa.array(n.astype(np.int64)), pa.array(same.view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(first))).astype(np.int32)), pa.array(chosen.view(np.int64)))],
-                    names=[*(c for c in columns if c != "text"), "n_shingles", "set_id", "first"])
+                    names=[*columns, "n_shingles", "set_id", "first"])
 
-    others = [f for f in docs.schema if f.name != "text"]
-    return docs.mapInArrow(run, StructType([*others, StructField("n_shingles", LongType()), StructField("set_id", LongType()),
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("n_shingles", LongType()), StructField("set_id", LongType()),
                                             StructField("first", ArrayType(LongType()))]))
 
 
@@ -218,10 +219,10 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     Intermediate tables go to ``folder``, which must not exist.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_id"))
-    signatures(docs, size, percent).write.parquet(f"{folder}/signatures")
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    signatures(docs, size, percent).write.option("compression", "zstd").parquet(f"{folder}/signatures")
     rows = spark.read.parquet(f"{folder}/signatures")
-    sets = rows.where("n_shingles > 0").dropDuplicates(["set_id"])
+    sets = rows.drop("text").where("n_shingles > 0").dropDuplicates(["set_id"])
 
     # ``place`` counts the rarer shingles of the set; the test below loses no link,
     # since it holds at the first shingle that two linked sets share.
@@ -232,14 +233,16 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     entries.join(shared, "short").drop("short").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     candidates = entries.select("set_id").distinct()
-    sources = sets.join(candidates, "set_id", "left_semi").select("text_id", "set_id")
-    (docs.select("text_id", "text").join(sources, "text_id").dropDuplicates(["text_id"]).select("set_id", "text")
-     .write.option("compression", "zstd").parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
     (sets.join(candidates, "set_id", "left_semi")
      .select("set_id", "n_shingles", F.transform("first", lambda x: F.pmod(x, F.lit(2**31 - 1)).cast("int")).alias("first"))
      .write.parquet(f"{folder}/firsts"))
     firsts = spark.read.parquet(f"{folder}/firsts")
+    # Stored in buckets, the texts move once and stay where they are in each comparison.
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), f"near_copies_{uuid.uuid4().hex}"
+    (rows.where("n_shingles > 0").select("set_id", "text").join(candidates, "set_id", "left_semi").dropDuplicates(["set_id"])
+     .repartition(buckets, "set_id").write.bucketBy(buckets, "set_id").option("path", f"{folder}/texts")
+     .option("compression", "zstd").saveAsTable(table))
+    texts = spark.table(table)
 
     def may_link(n1: str, p1: str, n2: str, p2: str) -> str:
         return (f"100 * least({n1} - {p1}, {n2} - {p2}) >= {percent} * (least({n1} - {p1}, {n2} - {p2}) + {p1} + {p2})"
@@ -268,6 +271,7 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
                                     + may_link("x.n_shingles", "x.place", "y.n_shingles", "y.place")))
             .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     verified(promising(rest, firsts, percent), texts, size, percent).write.parquet(f"{folder}/links/step=2")
+    spark.sql(f"DROP TABLE {table}")  # its files stay in the folder
     grouped = components(spark.read.parquet(f"{folder}/links").select("a", "b"), f"{folder}/groups-2")
 
     smallest = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("least"))
