@@ -245,8 +245,8 @@ def near_copies(docs: DataFrame, folder: str, key: str = "doc_id", text: str = "
     texts = spark.table(table)
 
     def may_link(n1: str, p1: str, n2: str, p2: str) -> str:
-        return (f"100 * least({n1} - {p1}, {n2} - {p2}) >= {percent} * (least({n1} - {p1}, {n2} - {p2}) + {p1} + {p2})"
-                f" and 100 * least({n1}, {n2}) >= {percent} * greatest({n1}, {n2})")
+        # Neither set's rarer shingles are shared, so the overlap can't be larger than this.
+        return f"{100 + percent} * least({n1} - {p1}, {n2} - {p2}) >= {percent} * ({n1} + {n2})"
 
     # Sets are compared with the least changed one of about their size; two ways to
     # cut sizes into ranges keep neighbours together.
