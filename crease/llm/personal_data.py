@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm import crf
+from crease.llm.samples import texts_by_hash
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -214,15 +215,14 @@ def find_personal_data(df: DataFrame, text: str = "text", into: str = "personal_
 
     The exact patterns' spans always count (``exact`` is true).  A character tagger adds spans that
     touch none of them and keep the same limits (an at sign, number ranges, check
-    digits).  It learns from the patterns' spans in at most 800 texts of up to
-    20,000 characters, taken by hash.  Null and empty texts have none.  Rows stay
+    digits).  It learns from the patterns' spans in at most 800 different
+    texts of up to 20,000 characters, taken by hash.  Null and empty texts have none.  Rows stay
     as they are.
     """
     if into in df.columns:
         raise ValueError(f"column {into} exists already")
-    sample = (df.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9@]") & (F.length("text") <= TRAINING_CHARS))
-              .orderBy(F.xxhash64("text"), "text").limit(TRAINING_TEXTS))
-    parameters = train([r["text"] for r in sample.collect()]).parameters
+    wanted = (F.length("text") <= TRAINING_CHARS) & F.col("text").rlike(r"[0-9@]")
+    parameters = train(texts_by_hash(df.select(F.col(text).alias("text")), wanted, TRAINING_TEXTS)).parameters
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = Tagger(parameters)
