@@ -35,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage.  Rows without an id stay."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return docs.join(decontaminate.find_leaks(docs, benchmark, scratch(spark, "leaks")), "doc_id", "left_anti").select(docs.columns)
 
