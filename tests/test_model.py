@@ -91,3 +91,29 @@ def test_trained_model_meets_its_laws(spark, data_root):
         assert 0 <= r.p_team1 <= 1 and 0 <= r.p_team2 <= 1
         assert r.p_team1 + r.p_team2 <= 1 + 1e-9
     assert all(r.identical for r in modeling.model_roundtrip(spark, folder).collect())
+
+
+def test_another_process_scores_with_the_stored_model(spark, data_root, scratch):
+    import os
+    import subprocess
+    import sys
+
+    from crease.plans import modeling
+
+    folder, repo = os.path.join(data_root, "sf0.001"), os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # The other process may not train.
+    code = f"""
+from crease.operators import model
+from crease.plans import modeling
+from crease.session import build_session
+model.train = None
+spark = build_session("local[2]", shuffle_partitions=2, extra={{"spark.crease.storage.dir": {scratch!r}}})
+print("scores", sorted(map(tuple, modeling.class_probabilities(spark, {folder!r}).collect())))
+"""
+    spark.conf.set("spark.crease.storage.dir", scratch)
+    try:
+        want = sorted(map(tuple, modeling.class_probabilities(spark, folder).collect()))
+    finally:
+        spark.conf.unset("spark.crease.storage.dir")
+    run = subprocess.run([sys.executable, "-c", code], cwd=repo, capture_output=True, text=True, check=True)
+    assert f"scores {want}" in run.stdout
