@@ -63,6 +63,17 @@ def _stored(df: DataFrame, root: str, checks=None) -> DataFrame:
     return df.sparkSession.read.parquet(store.publish_version(df, root, checks))
 
 
+def _by_year(matches: DataFrame) -> DataFrame:
+    """Matches with the year that their stored table is cut by, gathered into few files a year."""
+    return matches.withColumn("_year", F.year("date")).hint("rebalance", "_year")
+
+
+def store_matches(matches: DataFrame, root: str) -> DataFrame:
+    """Replace the matches table at ``root`` once its checks pass, and return it as stored."""
+    store.PartitionedTable(root, ["_year"]).change(_by_year(matches), whole=True, checks=check_matches)
+    return store.read_current(matches.sparkSession, root)
+
+
 def publish_matches_table(chain: Chain, root: str) -> DataFrame:
     """Publish the matches table under ``root`` and return it as stored.
 
@@ -78,7 +89,7 @@ def publish_matches_table(chain: Chain, root: str) -> DataFrame:
     index = info.filter(kept).select("match_id", "index_date", "team_lo", "team_hi")
     linked = _stored(linking.link_match_ids(chain.clean_matches, index).drop("gap"), f"{root}/matches_linked")
     store.publish_version(publish.quarantined_matches(linked), f"{root}/matches_quarantine")
-    return _stored(publish.publish_matches(linked), f"{root}/matches", check_matches)
+    return store_matches(publish.publish_matches(linked), f"{root}/matches")
 
 
 def publish_deliveries_table(chain: Chain, root: str, matches: DataFrame) -> DataFrame:
@@ -199,15 +210,23 @@ def analysis_report(matches: DataFrame, deliveries: DataFrame, folder: str) -> D
     return out
 
 
-def upsert_stored_matches(batch: DataFrame, root: str) -> str:
+def upsert_stored_matches(batch: DataFrame, root: str) -> None:
     """Merge a batch of corrected or new match rows into the stored matches
-    table at ``root`` by match id and publish the result as its next version;
-    rows absent from the batch are unchanged.  A batch repeating a match id is
-    rejected before anything is written."""
+    table at ``root`` by match id; rows absent from the batch are unchanged.
+
+    Only the years that the batch's matches have, or had before, are written anew, and
+    all of them change in one step once the table's checks pass.  A batch repeating a
+    match id is rejected before anything is written."""
     spark = batch.sparkSession
-    stored = store.read_current(spark, root)
-    merged = merge.upsert(stored, batch.select(*stored.columns), "match_id")
-    return store.publish_version(merged, root, checks=check_matches)
+    table = store.PartitionedTable(root, ["_year"])
+    stored = table.read(spark)
+    batch = _by_year(batch).select(*stored.columns)
+    touched = (stored.join(batch.select("match_id"), "match_id", "left_semi").select("_year")
+               .union(batch.select("_year")).distinct())
+    years = [r[0] for r in touched.collect()]
+    merged = merge.upsert(stored.filter(F.col("_year").isin(years)), batch, "match_id")
+    table.change(merged.hint("rebalance", "_year"), checks=check_matches,
+                 replaced=spark.createDataFrame([(y,) for y in years], "_year int"))
 
 
 # --- jobs over a folder of raw tables ------------------------------------------

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from crease.operators.merge import RepeatedKeyError, upsert
 from crease.plans.chain import Chain
-from crease.plans.loading import export_clean_csv, load_raw_files, load_tables
+from crease.plans.loading import (
+    export_clean_csv, load_raw_files, load_tables, store_matches, upsert_stored_matches)
 from crease.sources import store
 
 
@@ -51,6 +52,26 @@ def test_upsert_replaces_by_key_and_rejects_repeated_keys(spark):
         upsert(stored, repeated, "match_id")
 
 
+def test_upserting_stored_matches_writes_only_the_years_it_touches(spark, data_root, scratch):
+    root = f"{scratch}/matches"
+    stored = store_matches(Chain(spark, os.path.join(data_root, "sf0.001")).matches, root)
+    before, files = stored.collect(), set(stored.inputFiles())
+    years = sorted({r.date.year for r in before})
+    moved = next(r for r in before if r.date.year == years[0])
+    # One match turns out to belong to another year.
+    batch = (stored.filter(F.col("match_id") == moved.match_id)
+             .withColumn("date", F.make_date(F.lit(years[1]), F.lit(4), F.lit(1))).withColumn("winner", F.lit("X")))
+    upsert_stored_matches(batch, root)
+    after = store.read_current(spark, root)
+    got = {r.match_id: r for r in after.collect()}
+    assert (got[moved.match_id].winner, got[moved.match_id].date.year) == ("X", years[1])
+    assert {r for r in before if r != moved} == {r for r in got.values() if r.match_id != moved.match_id}
+    year_of = lambda file: file.split("_year=")[1][:4]
+    assert {year_of(f) for f in files ^ set(after.inputFiles())} == {str(y) for y in years[:2]}
+    with pytest.raises(RepeatedKeyError):
+        upsert_stored_matches(batch.union(batch), root)
+
+
 def test_raw_files_load_whatever_their_column_order_and_quoting(spark, scratch):
     # Invented files: two matches, one of them in a shard that cannot be read.
     def write(name, text):

@@ -56,3 +56,23 @@ def test_failed_validation_leaves_the_previous_version_readable(spark, scratch):
     assert sorted(r.match_id for r in store.read_current(spark, root).collect()) == [0, 1, 2]
     store.publish_version(spark.range(4).withColumnRenamed("id", "match_id"), root)
     assert store.read_current(spark, root).count() == 4
+
+
+def test_a_change_by_parts_shows_whole_or_not_at_all(spark, scratch):
+    table = store.PartitionedTable(f"{scratch}/t", ["_part"])
+    rows = lambda *r: spark.createDataFrame(list(r), "k long, v string, _part int")
+    now = lambda: sorted(map(tuple, store.read_current(spark, f"{scratch}/t").collect()))
+    table.change(rows((1, "a", 1), (2, "b", 2), (3, "c", None)), update_id=4)
+    files = set(store.read_current(spark, f"{scratch}/t").inputFiles())
+    before = table.read(spark)
+    with pytest.raises(store.ValidationError):
+        table.change(rows((9, "z", 1)), whole=True, checks=lambda df: ["refused"] if df.count() == 1 else [])
+    assert now() == [(1, "a"), (2, "b"), (3, "c")]
+    # Partition 2 moves to 5; partition 1 gains a row; the others keep their files.
+    table.change(rows((2, "B", 5), (4, "d", 1)), replaced=rows((0, "", 2)).select("_part"), update_id=5)
+    assert now() == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+    assert len(files & set(store.read_current(spark, f"{scratch}/t").inputFiles())) == 2
+    assert sorted(r.k for r in before.collect()) == [1, 2, 3], "an open reader keeps its version"
+    assert table.applied(spark, 5) and not table.applied(spark, 6)
+    table.change(rows(), whole=True)
+    assert table.read(spark, rows().schema).count() == 0 and table.applied(spark, 5)
