@@ -76,6 +76,19 @@ def parse_info_files(info_files: DataFrame, teams: TeamNames) -> DataFrame:
         lo.alias("team_lo"), hi.alias("team_hi"), reason.alias("reason"))
 
 
+def feed_records(info_files: DataFrame, keys: list[str]) -> DataFrame:
+    """The feed's last value of each key in ``keys`` per match id, null if it has none.
+    Of two files for one id the first by name counts."""
+    text = F.translate(F.col("content"), "\r", "\n")
+    last = lambda key: F.try_element_at(F.regexp_extract_all(text, F.lit(info_value_pattern(key)), 1), F.lit(-1))
+    return (info_files.select(
+                F.regexp_extract("file_name", INFO_NAME_PATTERN, 1).try_cast("long").alias("match_id"),
+                "file_name", F.struct(*[last(k).alias(k) for k in keys]).alias("_values"))
+            .filter(F.col("match_id").isNotNull())
+            .groupBy("match_id").agg(F.min_by("_values", "file_name").alias("_values"))
+            .select("match_id", "_values.*"))
+
+
 def build_match_index(info_files: DataFrame, teams: TeamNames) -> DataFrame:
     """(match_id, index_date, team_lo, team_hi) of every kept info file."""
     return (parse_info_files(info_files, teams)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease import cricket as C
-from crease.functions import parse_ymd
+from crease.functions import parse_ymd, strip_space
+from crease.operators.match_index import feed_records
+from crease.operators.teams import TeamNames
 
 
 def primary_key_violations(linked: DataFrame, key: str = "match_id") -> DataFrame:
@@ -111,3 +113,28 @@ def late_shard_report(raw_deliveries: DataFrame, late_days: int = 2) -> DataFram
             .filter((F.col("days_late") > late_days) | (F.col("copies") > 1))
             .select("source_file", "match_id", "start_date", "first_arrival", "last_arrival",
                     "copies", "days_late"))
+
+
+# What both a match sheet and the feed's info file record about a match.
+SHARED_FIELDS = ("toss_winner", "toss_decision", "winner", "city", "venue")
+
+
+def feed_conflicts(matches: DataFrame, info_files: DataFrame, teams: TeamNames) -> DataFrame:
+    """(match_id, field, sheet_value, feed_value) where a published match and the info
+    file of its id disagree.
+
+    Values are compared without white space around them, venues also without quotes and
+    only up to their first comma.  The feed's values get the team names and fills that
+    sheets have.  A value that only one side has is a disagreement.
+    """
+    def comparable(df: DataFrame) -> DataFrame:
+        df = df.withColumn("venue", F.replace(F.substring_index("venue", ",", 1), F.lit('"'), F.lit("")))
+        return df.select("match_id", *[strip_space(f).alias(f) for f in SHARED_FIELDS])
+
+    feed = teams.apply(comparable(feed_records(info_files, list(SHARED_FIELDS))), ["toss_winner", "winner"])
+    feed = feed.fillna({f: C.MATCH_FILLS[f] for f in SHARED_FIELDS if f in C.MATCH_FILLS})
+    both = comparable(matches).alias("s").join(feed.alias("f"), "match_id")
+    pairs = F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"s.{f}").alias("sheet_value"), F.col(f"f.{f}").alias("feed_value"))
+        for f in SHARED_FIELDS]))
+    return both.select("match_id", pairs).filter(~F.col("sheet_value").eqNullSafe(F.col("feed_value")))

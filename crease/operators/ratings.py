@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.session import checkpoint_dir
@@ -49,3 +49,30 @@ def team_power_ranking(matches: DataFrame, tolerance: float = 1e-10) -> DataFram
         total, change = steps.agg(F.sum("gained"), F.sum(F.abs(F.col("gained") - F.col("_last")))).first()
         scores, equal = steps.drop("_last"), (1 - total) / n
     return scores.select("team", "won", "lost", (F.col("gained") + equal).alias("score"))
+
+
+def title_chances(chances: DataFrame, seasons: int = 20_000) -> DataFrame:
+    """Each team's expected points and its chance of most points over all fixtures.
+
+    ``chances`` has one row per match: ``fixture_id`` (which tells matches apart), the
+    teams and ``p1_norm``, the chance of ``team1``; rows without a chance are left out.
+    A win earns 2 points, and teams level at the top share the title.  Expected points
+    are exact.  The title chance is its share over ``seasons`` played-out seasons, with a
+    standard error of at most 0.004.  Draws are hashes of the match and the season, so
+    the same fixtures always give the same result.
+    """
+    chances = chances.filter(F.col("p1_norm").isNotNull())
+    sides = F.inline(F.array(F.struct(F.col("team1").alias("team"), F.col("p1_norm").alias("chance")),
+                             F.struct(F.col("team2").alias("team"), (1 - F.col("p1_norm")).alias("chance"))))
+    points = chances.select(sides).groupBy("team").agg(
+        F.count(F.lit(1)).alias("fixtures"), (2 * F.sum("chance")).alias("expected_points"))
+    draw = F.shiftrightunsigned(F.xxhash64("fixture_id", "_season"), 11) / F.lit(2.0 ** 53)
+    played = (chances.withColumn("_season", F.explode(F.sequence(F.lit(1), F.lit(seasons))))
+              .select("_season", F.when(draw < F.col("p1_norm"), F.col("team1")).otherwise(F.col("team2")).alias("team")))
+    # Summed before the shuffle: a season has one row per team, whatever its matches.
+    wins = played.groupBy("_season", "team").agg(F.count(F.lit(1)).alias("_wins"))
+    top = (wins.withColumn("_place", F.rank().over(Window.partitionBy("_season").orderBy(F.desc("_wins"))))
+           .filter(F.col("_place") == 1)
+           .withColumn("_share", 1 / F.count(F.lit(1)).over(Window.partitionBy("_season"))))
+    titles = top.groupBy("team").agg((F.sum("_share") / seasons).alias("title_chance"))
+    return points.join(titles, "team", "left").fillna(0.0, ["title_chance"])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import analytics as A
-from crease.operators import approx, cleaning, linking, quality, ratings, venues
+from crease.operators import approx, cleaning, form, linking, quality, ratings, run_values, venues
 from crease.plans.chain import Chain
 
 
@@ -175,6 +175,11 @@ def late_shard_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_shard_report(Chain(spark, folder).inputs.raw_deliveries)
 
 
+def feed_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    chain = Chain(spark, folder)
+    return quality.feed_conflicts(chain.matches, chain.inputs.info_files, chain.teams)
+
+
 # --- approximate summaries -------------------------------------------------------
 
 def approx_distinct_batsmen_by_season(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,3 +220,13 @@ def team_power_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def venue_aliases(spark: SparkSession, folder: str) -> DataFrame:
     chain = Chain(spark, folder)
     return venues.venue_aliases(chain.matches, chain.deliveries)
+
+
+# --- what happened before a match and on each ball -------------------------------
+
+def form_features(spark: SparkSession, folder: str) -> DataFrame:
+    return form.form_features(Chain(spark, folder).matches)
+
+
+def player_run_values(spark: SparkSession, folder: str) -> DataFrame:
+    return run_values.player_run_values(Chain(spark, folder).deliveries)

@@ -542,3 +542,61 @@ counted AS (
 SELECT alias, first_value(alias) OVER (
          PARTITION BY name, CASE WHEN name = '' THEN alias END ORDER BY matches DESC, alias) AS canonical, matches
 FROM counted"""
+
+_FEED = {"toss_winner": _team("a1", "f.toss_winner"), "toss_decision": _strip("f.toss_decision"),
+         "winner": f"coalesce({_team('a2', 'f.winner')}, 'No Result')",
+         "city": f"coalesce({_strip('f.city')}, 'Unknown')",
+         "venue": _strip("replace(f.venue, '\"', '')")}
+_LAST_VALUES = ", ".join(f"list_filter(info, lambda x: x[2] = '{k}')[-1][3] AS {k}" for k in _FEED)
+_SHEET = {k: _strip(f"m.{k}") for k in _FEED} | {"venue": _strip("replace(split_part(m.venue, ',', 1), '\"', '')")}
+
+FEED_CONFLICTS = PUBLISHED_TABLES + f"""
+, f AS (SELECT match_id, {_LAST_VALUES} FROM idx_lines
+        QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY file_name) = 1),
+pairs AS (""" + " UNION ALL ".join(f"""
+  SELECT m.match_id, '{k}' AS field, {_SHEET[k]} AS sheet_value, {_FEED[k]} AS feed_value
+  FROM publish_matches m JOIN f USING (match_id)
+  LEFT JOIN team_aliases a1 ON a1.alias = {_strip('f.toss_winner')}
+  LEFT JOIN team_aliases a2 ON a2.alias = {_strip('f.winner')}""" for k in _FEED) + """)
+SELECT * FROM pairs WHERE sheet_value IS DISTINCT FROM feed_value"""
+
+
+def _share(team: str, condition: str, limit: str = "") -> str:
+    return f"""(SELECT avg((winner = m.{team})::INTEGER) FROM (
+    SELECT winner FROM p WHERE p.date < m.date AND p.winner <> 'No Result' AND {condition}
+    ORDER BY p.date DESC, p.match_id DESC {limit}))"""
+
+
+# Every share is looked up match by match.
+FORM_FEATURES = PUBLISHED_TABLES + f"""
+, p AS MATERIALIZED (SELECT match_id, date, venue, team1, team2, winner FROM publish_matches)
+SELECT m.match_id,
+  {_share('team1', 'm.team1 IN (p.team1, p.team2)', 'LIMIT 5')} AS team1_form,
+  {_share('team2', 'm.team2 IN (p.team1, p.team2)', 'LIMIT 5')} AS team2_form,
+  {_share('team1', 'least(p.team1, p.team2) = least(m.team1, m.team2) AND greatest(p.team1, p.team2) = greatest(m.team1, m.team2)')}
+    AS team1_head_to_head,
+  {_share('team1', 'm.team1 IN (p.team1, p.team2) AND p.venue = m.venue')} AS team1_at_venue,
+  {_share('team2', 'm.team2 IN (p.team1, p.team2) AND p.venue = m.venue')} AS team2_at_venue
+FROM p m"""
+
+PLAYER_RUN_VALUES = PUBLISHED_TABLES + f"""
+, numbered AS (
+  SELECT *, coalesce(total_runs, 0) AS runs, coalesce(floor(ball)::INTEGER, -1) AS ov,
+         (dismissal_kind IS NOT NULL AND dismissal_kind <> 'retired hurt')::INTEGER AS fell,
+         row_number() OVER (ORDER BY {', '.join(c.strip() + ' NULLS FIRST' for c in _DELIVERY_ORDER.split(','))}) AS id
+  FROM deliveries WHERE innings IN (1, 2)),
+placed AS (
+  SELECT match_id, innings, id, batsman, bowler, runs, ov,
+         sum(fell) OVER (PARTITION BY match_id, innings ORDER BY id) - fell AS lost,
+         sum(runs) OVER (PARTITION BY match_id, innings ORDER BY id DESC) AS to_come
+  FROM numbered),
+outlooks AS (
+  SELECT *, avg(to_come) OVER (PARTITION BY innings, ov, lost) AS outlook FROM placed),
+valued AS (
+  SELECT batsman, bowler,
+         runs + coalesce(lead(outlook) OVER (PARTITION BY match_id, innings ORDER BY id), 0) - outlook AS worth
+  FROM outlooks)
+SELECT 'batting' AS role, batsman AS player, count(*) AS balls, round(sum(worth), 4) AS run_value
+FROM valued GROUP BY batsman
+UNION ALL
+SELECT 'bowling', bowler, count(*), round(-sum(worth), 4) FROM valued GROUP BY bowler"""

@@ -3,7 +3,7 @@
 Info files arrive as rows of (file_name, content) in landed Parquet files.
 Each micro-batch parses only its own files and appends the kept index rows
 and the rejects to two tables, each in the batch's own ``batch_id`` partition;
-a replayed batch overwrites its own partition, so restarts never duplicate
+a replayed batch is applied once, so restarts never duplicate
 rows and old files are never re-read.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from crease.operators.match_index import parse_info_files
 from crease.operators.teams import TeamNames
+from crease.sources import store
 
 INFO_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
                             T.StructField("content", T.StringType())])
@@ -41,8 +42,9 @@ class IndexAppender:
         kept = parsed.filter(F.col("reason").isNull()).select(*INDEX_SCHEMA.fieldNames())
         rejects = parsed.filter(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
         for df, table in ((kept, self.index_table), (rejects, self.rejects_table)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(table))
+            table = store.PartitionedTable(table, ["batch_id"])
+            if not table.applied(batch.sparkSession, batch_id):
+                table.change(df, update_id=batch_id)
         parsed.unpersist()
 
 
@@ -62,9 +64,9 @@ def start_index_stream(spark: SparkSession, landing: str, index_table: str, reje
 
 def read_index(spark: SparkSession, index_table: str) -> DataFrame:
     """The maintained index (match_id, index_date, team_lo, team_hi)."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(index_table).drop("batch_id")
+    return store.PartitionedTable(index_table, ["batch_id"]).read(spark, INDEX_SCHEMA).drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, rejects_table: str) -> DataFrame:
     """The info files the maintained index left out, with their reasons."""
-    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_table).drop("batch_id")
+    return store.PartitionedTable(rejects_table, ["batch_id"]).read(spark, REJECT_SCHEMA).drop("batch_id")

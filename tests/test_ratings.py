@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+
 import numpy as np
 
 from crease.operators import analytics as A
-from crease.operators import chase, model, ratings, venues
+from crease.operators import chase, form, model, ratings, run_values, venues
 
 MATCHES = "match_id long, season string, team1 string, team2 string, winner string, overs_limit int, venue string"
 BALLS = ("match_id long, innings int, ball double, batting_team string, total_runs int, wides int, noballs int, "
@@ -81,3 +84,49 @@ def test_bands_include_their_lower_bound(spark):
     scored = spark.createDataFrame(rows, "team1 string, team2 string, p_team1 double, p_team2 double, winner string")
     got = {r.band: (r.matches, r.favourite_wins, r.win_share) for r in model.calibration(scored).collect()}
     assert got == {50: (1, 1, 1.0), 60: (1, 0, 0.0), 70: (1, 1, 1.0), 90: (1, 1, 1.0)}
+
+
+def test_title_chances_are_near_the_exact_ones(spark):
+    fixtures = [(1, "A", "B", 0.7), (2, "B", "C", 0.5), (3, "C", "A", 0.2), (4, "A", "B", 0.6), (5, "D", "C", 0.0)]
+    points, title = dict.fromkeys("ABCD", 0.0), dict.fromkeys("ABCD", 0.0)
+    for outcome in itertools.product((True, False), repeat=len(fixtures)):
+        chance = float(np.prod([p if first else 1 - p for (_, _, _, p), first in zip(fixtures, outcome)]))
+        winners = [a if first else b for (_, a, b, _), first in zip(fixtures, outcome)]
+        top = [t for t in "ABCD" if winners.count(t) == max(map(winners.count, "ABCD"))]
+        for t in "ABCD":
+            points[t] += 2 * chance * winners.count(t)
+            title[t] += chance * (t in top) / len(top)
+    rows = spark.createDataFrame(fixtures + [(6, "A", "D", None)], "fixture_id long, team1 string, team2 string, p1_norm double")
+    got = {r.team: r for r in ratings.title_chances(rows).collect()}
+    assert {t: r.fixtures for t, r in got.items()} == {"A": 3, "B": 3, "C": 3, "D": 1}
+    assert all(abs(got[t].expected_points - points[t]) < 1e-9 and abs(got[t].title_chance - title[t]) < 0.02 for t in "ABCD")
+    assert abs(sum(r.title_chance for r in got.values()) - 1) < 1e-9
+
+
+def test_form_counts_only_decided_matches_of_earlier_days(spark):
+    day = lambda n: dt.date(2020, 4, n)
+    rows = [(1, day(1), "V", "A", "B", "A"), (2, day(2), "V", "B", "A", "B"), (3, day(2), "W", "A", "C", "A"),
+            (4, day(3), "V", "A", "B", "No Result"), (5, day(4), "V", "C", "A", "A"), (6, day(5), "V", "A", "C", "C"),
+            (7, day(6), "V", "A", "B", "A"), (8, day(7), "V", "B", "A", "B"), (9, day(7), "X", "D", "D", "D")]
+    got = {r[0]: tuple(r)[1:] for r in form.form_features(spark.createDataFrame(
+        rows, "match_id long, date date, venue string, team1 string, team2 string, winner string")).collect()}
+    assert got[1] == (None,) * 5 and got[9] == (None,) * 5
+    assert got[2] == (0.0, 1.0, 0.0, 0.0, 1.0) and got[3] == (1.0, None, None, None, None)
+    assert got[4] == (2 / 3, 0.5, 0.5, 0.5, 0.5)
+    # A's latest five are 7, 6, 5, 3 and 2; the first match no longer counts.
+    assert got[8] == (1 / 3, 3 / 5, 1 / 3, 1 / 3, 3 / 5)
+
+
+def test_run_values_follow_the_situation_and_add_up_to_zero(spark):
+    columns = ("match_id long, season string, start_date date, venue string, innings int, ball decimal(4,2), actual_delivery int, "
+               "batting_team string, bowling_team string, batsman string, non_striker string, bowler string, batsman_runs int, "
+               "extras int, wides int, noballs int, byes int, legbyes int, penalty int, non_boundary boolean, dismissal_kind string, "
+               "player_dismissed string, other_wicket_type string, other_player_dismissed string, fielder_1 string, "
+               "fielder_2 string, fielder_3 string, total_runs int")
+    names = [c.split()[0] for c in columns.split(", ")]
+    ball = lambda **known: tuple(known.get(n) for n in names)
+    rows = [ball(match_id=1, innings=1, ball=None, batsman="x", bowler="k", total_runs=4),
+            ball(match_id=2, innings=1, ball=None, batsman="y", bowler="k", total_runs=None, dismissal_kind="bowled"),
+            ball(match_id=2, innings=3, ball=None, batsman="y", bowler="k", total_runs=6)]
+    got = {(r.role, r.player): (r.balls, r.run_value) for r in run_values.player_run_values(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {("batting", "x"): (1, 2.0), ("batting", "y"): (1, -2.0), ("bowling", "k"): (2, 0.0)}
