@@ -7,8 +7,10 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from crease.llm import centroids, k2_treap, quality_model, ranked_search
@@ -50,6 +52,15 @@ def ranking(texts, query, count):
     return [(rank, key, -s) for rank, (s, key) in enumerate(best, 1)]
 
 
+def test_every_grid_of_the_index_can_be_read_alone(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ranked_search, "GRID_TERMS", 10)
+    docs = spark.createDataFrame([(k, "one two three four five") for k in range(8)], "doc_id long, text string").coalesce(1)
+    ranked_search.build_index(docs, f"{scratch}/index")
+    groups = [parquet.ParquetFile(f).metadata for f in Path(scratch, "index").glob("*.parquet")]
+    assert [m.row_group(k).num_rows for m in groups for k in range(m.num_row_groups)] == [1] * sum(m.num_rows for m in groups)
+    assert sum(m.num_rows for m in groups) >= 1
+
+
 def test_search_equals_scoring_every_document(spark, scratch, monkeypatch):
     # Small grids, so that several of them are merged.
     monkeypatch.setattr(ranked_search, "GRID_TERMS", 300)
