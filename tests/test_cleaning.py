@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from crease import cricket as C
-from crease.operators import cleaning
+from crease.operators import cleaning, lists
 from crease.operators.teams import TeamNames
 
 
@@ -85,6 +85,23 @@ def test_master_file_replaces_every_shard(spark):
     assert got == [7]
 
 
+@pytest.mark.parametrize("short", [5_000_000, 0])
+def test_choosing_the_latest_copies_shuffles_balls_only_for_a_long_list(spark, monkeypatch, short):
+    monkeypatch.setattr(cleaning, "short_list", lambda rows: lists.short_list(rows, short))
+    early, late = dt.datetime(2020, 4, 6), dt.datetime(2020, 5, 1)
+    rows = [_ball("1.csv", early), _ball("1.csv", late, match_id=3), _ball("2.csv", early, match_id=2),
+            _ball(None, early, match_id=4), _ball("5.csv", None, match_id=5)]
+    raw = spark.createDataFrame(rows, C.RAW_DELIVERY_SCHEMA)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        latest = cleaning.latest_shard_copies(raw)
+        assert sorted(r.match_id for r in latest.collect()) == [2, 3]
+        assert ("hashpartitioning" in latest._jdf.queryExecution().toString()) == (short == 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 @pytest.mark.parametrize("entries", [2, 200])
 def test_alias_lists_of_any_length_match_exactly_after_trimming(spark, entries):
     aliases = spark.createDataFrame([(f"Old {i}", f"New {i}") for i in range(entries)] + [("Lions ", "Cats")],
