@@ -25,8 +25,8 @@ def primary_key_violations(linked: DataFrame, key: str = "match_id") -> DataFram
 
 def foreign_key_violations(clean_deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Ball rows per match id that has no published match (the rows publishing drops)."""
-    orphans = clean_deliveries.join(matches.select("match_id"), "match_id", "left_anti")
-    return orphans.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_match = clean_deliveries.groupBy("match_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_match.join(matches.select("match_id"), "match_id", "left_anti")
 
 
 def _violations(df: DataFrame, table: str, limits: dict[str, int],
