@@ -41,6 +41,8 @@ def test_export_writes_headed_csv_that_reads_back_whole(spark, data_root, scratc
     assert got["matches"] == chain.clean_matches.count()
     linked_ids = chain.linked.select("match_id").filter(F.col("match_id").isNotNull()).distinct()
     assert got["deliveries"] == chain.clean_deliveries.join(linked_ids, "match_id", "left_semi").count()
+    parts = [f for _, _, files in os.walk(f"{scratch}/export") for f in files if f.startswith("part-")]
+    assert parts and all(f.endswith(".csv.gz") for f in parts)
 
 
 def test_upsert_replaces_by_key_and_rejects_repeated_keys(spark):
