@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.operators.lists import short_list
 from crease.session import checkpoint_dir
 
 PASSED_ON = 0.85  # the share of its score that a team passes to those that beat it
+SEASON_TASKS = 200  # tasks that share the played-out seasons
 
 
 def results(matches: DataFrame) -> DataFrame:
@@ -61,15 +63,17 @@ def title_chances(chances: DataFrame, seasons: int = 20_000) -> DataFrame:
     standard error of at most 0.004.  Draws are hashes of the match and the season, so
     the same fixtures always give the same result.
     """
-    chances = chances.filter(F.col("p1_norm").isNotNull())
+    spark = chances.sparkSession
+    chances = short_list(chances.filter(F.col("p1_norm").isNotNull()).select("fixture_id", "team1", "team2", "p1_norm"))
     sides = F.inline(F.array(F.struct(F.col("team1").alias("team"), F.col("p1_norm").alias("chance")),
                              F.struct(F.col("team2").alias("team"), (1 - F.col("p1_norm")).alias("chance"))))
     points = chances.select(sides).groupBy("team").agg(
         F.count(F.lit(1)).alias("fixtures"), (2 * F.sum("chance")).alias("expected_points"))
     draw = F.shiftrightunsigned(F.xxhash64("fixture_id", "_season"), 11) / F.lit(2.0 ** 53)
-    played = (chances.withColumn("_season", F.explode(F.sequence(F.lit(1), F.lit(seasons))))
+    # Each task plays whole seasons, so its wins are counted and ranked where they are.
+    each = spark.range(1, seasons + 1).select(F.col("id").cast("int").alias("_season")).repartition(SEASON_TASKS, "_season")
+    played = (each.crossJoin(chances)
               .select("_season", F.when(draw < F.col("p1_norm"), F.col("team1")).otherwise(F.col("team2")).alias("team")))
-    # Summed before the shuffle: a season has one row per team, whatever its matches.
     wins = played.groupBy("_season", "team").agg(F.count(F.lit(1)).alias("_wins"))
     top = (wins.withColumn("_place", F.rank().over(Window.partitionBy("_season").orderBy(F.desc("_wins"))))
            .filter(F.col("_place") == 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 
 import numpy as np
 
@@ -130,3 +131,11 @@ def test_run_values_follow_the_situation_and_add_up_to_zero(spark):
             ball(match_id=2, innings=3, ball=None, batsman="y", bowler="k", total_runs=6)]
     got = {(r.role, r.player): (r.balls, r.run_value) for r in run_values.player_run_values(spark.createDataFrame(rows, columns)).collect()}
     assert got == {("batting", "x"): (1, 2.0), ("batting", "y"): (1, -2.0), ("bowling", "k"): (2, 0.0)}
+
+
+def test_played_out_seasons_are_counted_without_shuffling_their_wins(spark):
+    rows = [(i, f"t{i % 5}", f"t{(i + 1) % 5}", 0.6) for i in range(20)]
+    chances = spark.createDataFrame(rows, "fixture_id long, team1 string, team2 string, p1_norm double")
+    plan = ratings.title_chances(chances, seasons=50)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" in plan
+    assert not re.search(r"hashpartitioning\(_season#\d+L?, team#", plan)
