@@ -3,7 +3,7 @@
 The package turns raw match sheets, a ball-by-ball feed and its per-match info
 files into published ``matches`` and ``deliveries`` tables, answers team, player,
 season, toss and venue questions over them, runs data-quality checks, and trains
-a Spark ML random forest that gives head-to-head win probabilities for whole
+a random forest that gives head-to-head win probabilities for whole
 tables of fixtures.  Every step is a function from DataFrames to a DataFrame.
 """
 
